@@ -1,12 +1,13 @@
 """Readers: bar archive (JSON lines or CSV), Parquet tables and topics."""
 
-from tickvault.sources.archive import read_archive, read_bar_csv, read_compacted_archive
+from tickvault.sources.archive import read_archive, read_bar_csv, read_compacted_archive, stream_bar_rows
 from tickvault.sources.topics import TopicSpec, read_topic, read_topic_folder, subscribe
 
 __all__ = [
     "read_archive",
     "read_bar_csv",
     "read_compacted_archive",
+    "stream_bar_rows",
     "TopicSpec",
     "read_topic",
     "read_topic_folder",

@@ -38,3 +38,8 @@ def read_compacted_archive(spark: SparkSession, path: str) -> DataFrame:
     Filters on ``trade_date`` prune whole partition folders.
     """
     return spark.read.parquet(path)
+
+
+def stream_bar_rows(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """A folder of bar-row files as a stream (new files become new batches)."""
+    return spark.readStream.schema(BAR_RECORD).format(fmt).load(folder)
