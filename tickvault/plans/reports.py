@@ -321,3 +321,15 @@ def weekly_bar_messages(
     chosen = selection.ticker_universe(week, members)
     stamped = profiles.enrich_company_type(chosen, read_table(spark, tables_dir, "listings"))
     return messages.pack_ticker_messages(stamped)
+
+
+# Model ---------------------------------------------------------------------
+
+
+def investor_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the investor-segment classifier and report its hold-out scores."""
+    from tickvault.operators import model
+
+    features = model.trade_features(_trades(spark, tables_dir)).checkpoint(eager=True)
+    fitted = model.train_investor_model(features)
+    return model.held_out_report(fitted, features)
