@@ -42,6 +42,9 @@ CASES = {
     "company_type_conflicts": (reports.company_type_conflicts, sql.COMPANY_TYPE_CONFLICTS_SQL),
     "bar_replay_report": (reports.bar_replay_report, sql.BAR_REPLAY_REPORT_SQL),
     "payload_text": (reports.payload_text, sql.PAYLOAD_TEXT_SQL),
+    "daily_vwap": (reports.daily_vwap, sql.DAILY_VWAP_SQL),
+    "industry_rollup": (reports.industry_rollup, sql.INDUSTRY_ROLLUP_SQL),
+    "intraday_volume_profile": (reports.intraday_volume_profile, sql.INTRADAY_VOLUME_PROFILE_SQL),
 }
 
 

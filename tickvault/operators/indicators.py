@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.functions.percent import growth, price_range_percent
+from tickvault.functions.timefmt import parse_wire_time, render_wire_time
 from tickvault.operators.metrics import keyed_bars
 from tickvault.schemas import EXTENDED_COLUMNS, KEY, METRIC_COLUMNS
 
@@ -280,3 +281,36 @@ def ema_close(bars: DataFrame, n: int = 14) -> DataFrame:
     the previous value.
     """
     return _per_key_daily(bars, _ema, n, "ema")
+
+
+def daily_vwap(bars: DataFrame) -> DataFrame:
+    """Volume-weighted typical price per key and trading day (complete bars)."""
+    keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))
+    dated = keyed.where(F.col("ts").isNotNull())
+    sums = dated.groupBy(*KEY, F.to_date("ts").alias("day")).agg(*_price_volume_aggs())
+    return sums.select(*KEY, "day", _vwap_of().alias("vwap"))
+
+
+def intraday_volume_profile(bars: DataFrame) -> DataFrame:
+    """Mean share of a ticker's daily volume traded in each minute of the session.
+
+    For every ticker and day, each minute's volume is divided by the day's;
+    the shares are then averaged over the days on which the ticker traded in
+    that minute. Both inputs of the join are per-day aggregates, so the join
+    shuffles day-level rows only.
+    """
+    timed = bars.where(F.col("ticker").isNotNull() & F.col("volume").isNotNull()).select(
+        "ticker", parse_wire_time("time").alias("ts"), "volume"
+    ).where(F.col("ts").isNotNull())
+    per_minute = timed.groupBy(
+        "ticker", F.to_date("ts").alias("day"), F.substring(render_wire_time("ts"), 12, 5).alias("minute_of_day")
+    ).agg(F.sum("volume").alias("minute_volume"))
+    per_day = timed.groupBy("ticker", F.to_date("ts").alias("day")).agg(F.sum("volume").alias("day_volume"))
+    shares = per_minute.join(per_day, ["ticker", "day"]).select(
+        "ticker",
+        "minute_of_day",
+        F.try_divide(F.col("minute_volume").cast("double"), F.col("day_volume").cast("double")).alias("share"),
+    )
+    return shares.groupBy("ticker", "minute_of_day").agg(
+        F.avg("share").alias("mean_share"), F.count(F.lit(1)).alias("days")
+    )

@@ -238,3 +238,19 @@ def metrics_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return joined.select(*KEY, status.alias("status"))
+
+
+def industry_rollup(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Roll ticker metrics up by the industry of each ticker's current profile.
+
+    ``profiles`` holds one row per ticker (see ``profiles.latest_profile``);
+    tickers without a profile fall under a null industry.
+    """
+    from tickvault.operators.joins import join_dimension
+
+    tagged = join_dimension(metrics, profiles.select("ticker", "industry"), "ticker", "left")
+    return tagged.groupBy("industry").agg(
+        F.count_distinct("ticker").alias("tickers"),
+        F.sum("total_volume").alias("total_volume"),
+        F.avg("growth").alias("mean_growth"),
+    )

@@ -322,3 +322,37 @@ SELECT * FROM (
 PAYLOAD_TEXT_SQL = """
 SELECT decode(value) AS value FROM bar_messages
 """
+
+DAILY_VWAP_SQL = f"""
+WITH b AS ({_KEYED}
+  WHERE ticker IS NOT NULL AND companyType IS NOT NULL)
+SELECT ticker, company_type, CAST(ts AS DATE) AS day,
+       CAST(sum(CASE WHEN high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                 AND volume IS NOT NULL THEN (CAST(high AS HUGEINT) + low + close) * volume END) AS DOUBLE)
+       / NULLIF(CAST(3 * sum(CASE WHEN high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                 THEN volume END) AS DOUBLE), 0) AS vwap
+FROM b WHERE ts IS NOT NULL
+GROUP BY ticker, company_type, CAST(ts AS DATE)
+"""
+
+INDUSTRY_ROLLUP_SQL = f"""
+SELECT p.industry, CAST(count(DISTINCT m.ticker) AS BIGINT) AS tickers,
+       CAST(sum(m.total_volume) AS BIGINT) AS total_volume, avg(m.growth) AS mean_growth
+FROM ({TICKER_METRICS_SQL}) m LEFT JOIN ({_LATEST_PROFILE}) p ON m.ticker = p.ticker
+GROUP BY p.industry
+"""
+
+INTRADAY_VOLUME_PROFILE_SQL = f"""
+WITH t AS (SELECT ticker, {_TS} AS ts, volume FROM bar_archive
+           WHERE ticker IS NOT NULL AND volume IS NOT NULL),
+m AS (SELECT ticker, CAST(ts AS DATE) AS day, strftime(ts, '%H:%M') AS minute_of_day,
+             sum(volume) AS minute_volume
+      FROM t WHERE ts IS NOT NULL GROUP BY ALL),
+d AS (SELECT ticker, CAST(ts AS DATE) AS day, sum(volume) AS day_volume
+      FROM t WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT m.ticker, m.minute_of_day,
+       avg(CAST(m.minute_volume AS DOUBLE) / NULLIF(CAST(d.day_volume AS DOUBLE), 0)) AS mean_share,
+       CAST(count(*) AS BIGINT) AS days
+FROM m JOIN d ON m.ticker = d.ticker AND m.day = d.day
+GROUP BY m.ticker, m.minute_of_day
+"""

@@ -333,3 +333,22 @@ def investor_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = model.trade_features(_trades(spark, tables_dir)).checkpoint(eager=True)
     fitted = model.train_investor_model(features)
     return model.held_out_report(fitted, features)
+
+
+# Further reports -----------------------------------------------------------
+
+
+def industry_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticker metrics rolled up by the industry of the current profile."""
+    latest = profiles.latest_profile(read_table(spark, tables_dir, "listings"))
+    return metrics.industry_rollup(ticker_metrics(spark, tables_dir), latest)
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted typical price per key and trading day."""
+    return indicators.daily_vwap(_bars(spark, tables_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean share of daily volume per ticker and minute of the session."""
+    return indicators.intraday_volume_profile(_bars(spark, tables_dir))

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Formats written as files by Spark itself rather than through a connector.
+FILE_FORMATS = {"parquet", "json", "orc", "csv"}
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -56,22 +59,37 @@ def start_index_append(
 ) -> StreamingQuery:
     """Append a stream of records to a document index.
 
-    The default format stores the index as Parquet files; a search-engine
-    connector can be named with ``index_format`` and its ``options`` (the
-    ``path`` option then names the index resource).
+    With a file format (the default, Parquet) each micro-batch goes to its
+    own ``batch=<id>`` folder inside the index, replaced whole if the batch
+    is replayed after a failure, so every record lands exactly once and the
+    documents already in the index stay visible (read it with
+    ``read_index``). Any other format names a connector (a search engine,
+    say) that receives the stream directly with ``options``.
     """
-    writer = (
-        rows.writeStream.format(index_format)
-        .outputMode("append")
-        .option("path", index_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .options(**(options or {}))
-    )
+    if index_format in FILE_FORMATS:
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            target = f"{index_dir.rstrip('/')}/batch={batch_id:012d}"
+            batch.write.format(index_format).mode("overwrite").options(**(options or {})).save(target)
+
+        writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    else:
+        writer = (
+            rows.writeStream.format(index_format)
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint_dir)
+            .options(**(options or {}))
+        )
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def read_index(spark, index_dir: str, schema, index_format: str = "parquet") -> DataFrame:
+    """Every document of a file index, earlier content and appended batches alike."""
+    return spark.read.schema(schema).format(index_format).option("recursiveFileLookup", "true").load(index_dir)
+
+
 def start_console_sink(
     rows: DataFrame,
     checkpoint_dir: str,
