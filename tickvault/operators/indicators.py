@@ -80,7 +80,9 @@ def daily_bars(bars: DataFrame) -> DataFrame:
 
 
 def _days() -> Window:
-    return Window.partitionBy(*KEY).orderBy("day")
+    # Undated rows (bars without a valid time) sort after every day, so no
+    # frame of a dated row ever reaches them.
+    return Window.partitionBy(*KEY).orderBy(F.col("day").asc_nulls_last())
 
 
 def moving_average(n: int, close: str = "close") -> Column:
@@ -166,16 +168,16 @@ def volatility(bars: DataFrame) -> DataFrame:
 
 
 def extended_metrics(bars: DataFrame) -> DataFrame:
-    """The sixteen-column row: metrics, VWAP, volatility and last-day indicators."""
-    days = daily_summary(bars)
-    dated = _daily_indicator_rows(days.where(F.col("day").isNotNull())).withColumn(
-        "ret", daily_return()
-    )
+    """The sixteen-column row: metrics, VWAP, volatility and last-day indicators.
+
+    One daily summary, one window pass over each key's days and one grouped
+    aggregate by key: the window and the aggregate share the key's
+    partitioning, so the plan shuffles partial daily buffers once and daily
+    rows once, with no join. The undated row of a key (its bars without a
+    valid time) sorts last in the window and only feeds the metrics sums.
+    """
+    days = _daily_indicator_rows(daily_summary(bars)).withColumn("ret", daily_return())
     last_day = F.struct("ma_14", "ma_30", "rsi")
-    per_key_days = dated.groupBy(*KEY).agg(
-        F.stddev_samp("ret").alias("volatility"),
-        F.max_by(last_day, "day").alias("last_day"),
-    )
     per_key = days.groupBy(*KEY).agg(
         F.sum("volume").alias("total_volume"),
         F.max("high").cast("double").alias("max_high"),
@@ -186,8 +188,10 @@ def extended_metrics(bars: DataFrame) -> DataFrame:
         F.max_by("last_open", "last_ts").cast("double").alias("end_open_value"),
         F.sum("pv").alias("pv"),
         F.sum("pv_volume").alias("pv_volume"),
+        F.stddev_samp(F.when(F.col("day").isNotNull(), F.col("ret"))).alias("volatility"),
+        F.max_by(last_day, "day").alias("last_day"),
     )
-    row = per_key.join(per_key_days, KEY, "left").select(
+    row = per_key.select(
         *METRIC_COLUMNS[:9],
         price_range_percent().alias("price_range_percent"),
         growth().alias("growth"),
@@ -294,22 +298,24 @@ def daily_vwap(bars: DataFrame) -> DataFrame:
 def intraday_volume_profile(bars: DataFrame) -> DataFrame:
     """Mean share of a ticker's daily volume traded in each minute of the session.
 
-    For every ticker and day, each minute's volume is divided by the day's;
-    the shares are then averaged over the days on which the ticker traded in
-    that minute. Both inputs of the join are per-day aggregates, so the join
-    shuffles day-level rows only.
+    For every ticker and day, each minute's volume is divided by the day's
+    (a window over one ticker-day's minutes, at most one row per minute of
+    the day); the shares are then averaged over the days on which the ticker
+    traded in that minute.
     """
     timed = bars.where(F.col("ticker").isNotNull() & F.col("volume").isNotNull()).select(
         "ticker", parse_wire_time("time").alias("ts"), "volume"
     ).where(F.col("ts").isNotNull())
     per_minute = timed.groupBy(
-        "ticker", F.to_date("ts").alias("day"), F.substring(render_wire_time("ts"), 12, 5).alias("minute_of_day")
+        "ticker",
+        F.to_date("ts").alias("day"),
+        F.substring(render_wire_time("ts"), 12, 5).alias("minute_of_day"),
     ).agg(F.sum("volume").alias("minute_volume"))
-    per_day = timed.groupBy("ticker", F.to_date("ts").alias("day")).agg(F.sum("volume").alias("day_volume"))
-    shares = per_minute.join(per_day, ["ticker", "day"]).select(
+    day_volume = F.sum("minute_volume").over(Window.partitionBy("ticker", "day"))
+    shares = per_minute.select(
         "ticker",
         "minute_of_day",
-        F.try_divide(F.col("minute_volume").cast("double"), F.col("day_volume").cast("double")).alias("share"),
+        F.try_divide(F.col("minute_volume").cast("double"), day_volume.cast("double")).alias("share"),
     )
     return shares.groupBy("ticker", "minute_of_day").agg(
         F.avg("share").alias("mean_share"), F.count(F.lit(1)).alias("days")
