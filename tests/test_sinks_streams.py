@@ -107,6 +107,19 @@ def test_folder_topic_latest_skips_existing_messages(spark):
     assert [r.open for r in spark.read.schema(BAR_RECORD).parquet(log).collect()] == [2]
 
 
+def test_folder_topic_detects_lost_offsets(spark):
+    from tickvault.sources.topics import TopicDataLoss
+
+    topic_dir = fresh_dir(spark, "topic")
+    envelope(spark, ["[]", "[]"]).write.parquet(topic_dir)
+    envelope(spark, ["[]"], first_offset=5).write.mode("append").parquet(topic_dir)
+    strict = TopicSpec("folder", topic_dir, "ticks", starting_offsets="earliest", fail_on_data_loss=True)
+    with pytest.raises(TopicDataLoss):
+        trade_rows(spark, strict)
+    lenient = TopicSpec("folder", topic_dir, "bars", starting_offsets="earliest", fail_on_data_loss=False)
+    assert bar_rows(spark, lenient).isStreaming
+
+
 def run_changelog(spark, updates, key):
     log, ck = fresh_dir(spark, "log"), fresh_dir(spark, "ck")
     start_changelog(updates, log, ck, available_now=True).awaitTermination()

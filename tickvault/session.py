@@ -20,8 +20,14 @@ def build_session(
     """Create or fetch a session with the settings these jobs rely on.
 
     Adaptive execution coalesces the small shuffles of per-ticker aggregates
-    and splits skewed join partitions at run time. Entries of ``conf``
-    override the defaults.
+    into partitions of about the advisory size and splits skewed join
+    partitions at run time, so ``spark.sql.shuffle.partitions`` can be set
+    high for the largest stage without leaving thousands of tiny tasks in the
+    small ones. Scan splits of 256 MB keep the task count of a large archive
+    scan moderate. Streaming state lives in RocksDB on local disk (with
+    checkpointed changelogs), so de-duplication state larger than executor
+    memory does not fail the live jobs. Entries of ``conf`` override the
+    defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +36,12 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     for key, value in {**defaults, **(conf or {})}.items():

@@ -27,8 +27,9 @@ class TopicSpec:
 
     ``kind`` is ``"kafka"`` (``location`` holds the bootstrap servers) or
     ``"folder"`` (``location`` is the folder of message files).
-    ``fail_on_data_loss`` makes a Kafka query stop when offsets it expected
-    were deleted; a folder keeps every file, so it cannot lose offsets.
+    ``fail_on_data_loss`` makes a query stop when offsets it expected are
+    missing: Kafka checks this itself; for a folder, every partition's
+    offsets must run without gaps when the subscription starts.
     """
 
     kind: str
@@ -57,19 +58,45 @@ def subscribe(
     )
 
 
+class TopicDataLoss(RuntimeError):
+    """Offsets are missing from a topic partition."""
+
+
+def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition of a topic folder: offsets missing between first and last.
+
+    One aggregate over the offset column; its result has one row per topic
+    partition.
+    """
+    messages = spark.read.schema(MESSAGE).parquet(folder)
+    per_partition = messages.groupBy("partition").agg(
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
+        F.count_distinct("offset").alias("present"),
+    )
+    return per_partition.select(
+        "partition", (F.col("last") - F.col("first") + 1 - F.col("present")).alias("missing")
+    ).where(F.col("missing") > 0)
+
+
 def read_topic_folder(
     spark: SparkSession,
     folder: str,
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
+    fail_on_data_loss: bool = False,
 ) -> DataFrame:
     """A folder of message Parquet files as a stream of envelope rows.
 
     With ``"latest"``, rows at or below each partition's highest offset at
     the time of the call are skipped. That per-partition table has one row
     per topic partition, a number fixed by the topic's layout, so it is
-    broadcast into the stream-static join.
+    broadcast into the stream-static join. With ``fail_on_data_loss``, a
+    partition with missing offsets raises ``TopicDataLoss`` before the
+    stream starts.
     """
+    if fail_on_data_loss and offset_gaps(spark, folder).limit(1).count():
+        raise TopicDataLoss(f"offsets are missing in topic folder {folder}")
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -91,5 +118,7 @@ def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     if spec.kind == "kafka":
         return subscribe(spark, spec.location, spec.topic, spec.starting_offsets, spec.fail_on_data_loss)
     if spec.kind == "folder":
-        return read_topic_folder(spark, spec.location, spec.starting_offsets, spec.max_files_per_trigger)
+        return read_topic_folder(
+            spark, spec.location, spec.starting_offsets, spec.max_files_per_trigger, spec.fail_on_data_loss
+        )
     raise ValueError(f"unknown topic kind {spec.kind!r}")
