@@ -24,11 +24,16 @@ def payload_text(value: Column | str = "value") -> Column:
 def decode_records(value: Column | str, record: T.StructType) -> Column:
     """Decode a payload into ``array<record>``.
 
+    Bytes that are not valid UTF-8 decode to null, like any other text that
+    is not JSON.
     A ``null`` element of an array (``[null]``) becomes an all-null record,
     the same as ``[{}]``, so each array element is one record.
     """
     value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value.cast("string"), T.ArrayType(record), {"mode": "PERMISSIVE"})
+    text = value.cast("string")
+    parsed = F.when(
+        F.is_valid_utf8(text), F.from_json(text, T.ArrayType(record), {"mode": "PERMISSIVE"})
+    )
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in record.fields])
     return F.transform(parsed, lambda r: F.coalesce(r, empty))
 
