@@ -157,3 +157,24 @@ def test_live_ticker_metrics_equal_batch(spark):
     live = run_changelog(spark, live_ticker_metrics(bar_rows(spark, topic)), KEY)
     batch = ticker_metrics(flatten_records(spark.read.parquet(topic_dir), BAR_RECORD))
     assert live.collect() == batch.collect()
+
+
+def test_compacted_archive_keeps_rows_and_prunes_weeks(spark, tables):
+    import datetime as dt
+
+    from tickvault.operators.metrics import compacted_weekly_metrics, weekly_metrics
+    from tickvault.plans.maintenance import compact_archive
+    from tickvault.session import read_table
+    from tickvault.sources.archive import read_compacted_archive
+
+    bars = read_table(spark, tables, "bar_archive")
+    out = fresh_dir(spark, "compacted")
+    compact_archive(bars, out)
+    compacted = read_compacted_archive(spark, out)
+    assert compacted.count() == bars.count()
+    assert compacted.where("trade_date IS NULL").count() == bars.where("time IS NULL").count()
+    as_of = dt.date(2024, 10, 30)
+    pruned = compacted_weekly_metrics(compacted, as_of)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan
+    assert sorted(pruned.collect()) == sorted(weekly_metrics(bars, as_of).collect())

@@ -102,6 +102,14 @@ def with_ratios(summary: DataFrame) -> DataFrame:
     )
 
 
+def metrics_of_keyed(keyed: DataFrame) -> DataFrame:
+    """The metrics row per key from typed rows (``ticker``, ``company_type``,
+    ``ts``, prices and volume), keys with a null part dropped."""
+    rows = keyed.where(F.col("ticker").isNotNull() & F.col("company_type").isNotNull())
+    summary = rows.groupBy(*KEY).agg(*extremes_aggs(), *first_aggs(), *end_aggs())
+    return with_ratios(summary).select(*METRIC_COLUMNS)
+
+
 def ticker_metrics(bars: DataFrame) -> DataFrame:
     """The eleven-column metrics row per ``(ticker, company_type)``.
 
@@ -109,8 +117,24 @@ def ticker_metrics(bars: DataFrame) -> DataFrame:
     the Parquet scan). Repeated bars all count.
     """
     keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))
-    summary = keyed.groupBy(*KEY).agg(*extremes_aggs(), *first_aggs(), *end_aggs())
-    return with_ratios(summary).select(*METRIC_COLUMNS)
+    return metrics_of_keyed(keyed)
+
+
+def compacted_weekly_metrics(compacted: DataFrame, as_of: dt.date) -> DataFrame:
+    """Weekly metrics over the compacted archive (typed, partitioned by date).
+
+    The ``trade_date`` range prunes the scan to the week's date folders
+    before any file is opened; the ``ts`` range keeps the exact bounds.
+    """
+    start, end = previous_week_bounds(as_of)
+    first_day, last_day = start.date().isoformat(), (end.date() - dt.timedelta(days=1)).isoformat()
+    week = compacted.where(
+        (F.col("trade_date") >= F.lit(first_day).cast("date"))
+        & (F.col("trade_date") <= F.lit(last_day).cast("date"))
+        & (F.col("ts") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+        & (F.col("ts") < F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    )
+    return metrics_of_keyed(week.select("ticker", "company_type", "ts", "open", "high", "low", "close", "volume"))
 
 
 def metrics_preview(metrics: DataFrame, n: int = 35) -> DataFrame:

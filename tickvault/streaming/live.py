@@ -58,3 +58,62 @@ def live_ticker_metrics(bars: DataFrame) -> DataFrame:
     keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))
     summary = keyed.groupBy(*KEY).agg(*extremes_aggs(), *first_aggs(), *end_aggs())
     return with_ratios(summary).select(*METRIC_COLUMNS)
+
+
+def _start(updates: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool, processing_time):
+    from tickvault.sinks.changelog import start_changelog
+
+    return start_changelog(
+        updates, changelog_dir, checkpoint_dir, available_now=available_now, processing_time=processing_time
+    )
+
+
+def start_live_minute_bars(
+    spark,
+    topic,
+    changelog_dir: str,
+    checkpoint_dir: str,
+    dedup_horizon: str | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+):
+    """Keep minute bars current from the trade topic in a changelog folder.
+
+    Read the current bars with ``sinks.changelog.current_view(spark,
+    changelog_dir, ["ticker", "minute"])``.
+    """
+    from tickvault.streaming.ingest import trade_rows
+
+    updates = live_minute_bars(trade_rows(spark, topic), dedup_horizon)
+    return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
+
+
+def start_live_investor_flow(
+    spark,
+    topic,
+    changelog_dir: str,
+    checkpoint_dir: str,
+    dedup_horizon: str | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+):
+    """Keep investor flow current from the trade topic in a changelog folder."""
+    from tickvault.streaming.ingest import trade_rows
+
+    updates = live_investor_flow(trade_rows(spark, topic), dedup_horizon)
+    return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
+
+
+def start_live_ticker_metrics(
+    spark,
+    topic,
+    changelog_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+):
+    """Keep ticker metrics current from the bar topic in a changelog folder."""
+    from tickvault.streaming.ingest import bar_rows
+
+    updates = live_ticker_metrics(bar_rows(spark, topic))
+    return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
