@@ -83,3 +83,24 @@ def test_explode_positions_and_payload_status(spark):
     assert sorted((r.offset, r.pos, r.r.open) for r in exploded) == [(0, 0, 1), (0, 1, 2), (4, 0, 3)]
     status = {r.offset: (r.status, r.records) for r in quality.payload_validation(env, BAR_RECORD).collect()}
     assert status == {0: ("ok", 2), 1: ("empty", 0), 2: ("null", 0), 3: ("invalid", 0), 4: ("ok", 1)}
+
+
+def test_chunked_packing_bounds_messages_and_keeps_every_bar(spark):
+    rows = [bar(f"2024-11-04 09:{m:02d}:00", m, m, m, m, 1) for m in range(15, 40)] * 2
+    packed = messages.pack_messages(bars_df(spark, rows), max_rows=7).collect()
+    sizes = sorted(len(json.loads(bytes(r.value))) for r in packed)
+    assert max(sizes) <= 7 and sum(sizes) == 50
+    decoded = [tuple(b.values()) for r in packed for b in json.loads(bytes(r.value))]
+    assert sorted(decoded) == sorted(rows)
+
+
+def test_record_messages_round_trip(spark):
+    from tests.rows import trade, trades_df
+    from tickvault.schemas import TRADE_RECORD
+
+    rows = [trade("AAA", "2024-01-02 10:00:05"), trade("BBB", None, segment=None)]
+    packed = messages.pack_record_messages(trades_df(spark, rows))
+    env = packed.select("key", "value", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"))
+    back = messages.flatten_records(env, TRADE_RECORD).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+    assert sorted(bytes(r.key) for r in packed.collect()) == [b"AAA", b"BBB"]

@@ -8,13 +8,13 @@ message gives back exactly the bars packed into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvault.functions.codec import decode_records, encode_records, payload_text
+from tickvault.functions.codec import decode_records, encode_record, encode_records, payload_text
 from tickvault.functions.timefmt import parse_wire_time, week_monday
-from tickvault.schemas import BAR_FIELDS, BAR_RECORD
+from tickvault.schemas import BAR_FIELDS
 
 
 def message_text(messages: DataFrame) -> DataFrame:
@@ -47,26 +47,48 @@ def flatten_records(messages: DataFrame, record: T.StructType) -> DataFrame:
     return decoded.select(F.inline("records"))
 
 
-def pack_messages(bars: DataFrame) -> DataFrame:
+def pack_messages(bars: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One JSON array message of bars per ticker and week.
 
     Bars without a ticker or a valid time are left out. ``key`` is the ticker
     in UTF-8, ``value`` the week's bars in ascending time with all eight
     fields (nulls written as null). A week of minute bars bounds each group.
+
+    With ``max_rows``, a ticker-week is cut into consecutive messages of at
+    most that many bars (``part`` numbers them from 0), so no message grows
+    with repeated crawls of one week. Numbering the bars ranks them in a
+    window per ticker-week, whose sort spills to disk instead of holding the
+    group in memory.
     """
     timed = bars.where(F.col("ticker").isNotNull()).withColumn("_ts", parse_wire_time("time"))
-    timed = timed.where(F.col("_ts").isNotNull())
+    timed = timed.where(F.col("_ts").isNotNull()).withColumn("week_start", week_monday("_ts"))
+    groups = ["ticker", "week_start"]
+    if max_rows is not None:
+        order = Window.partitionBy("ticker", "week_start").orderBy("_ts", *BAR_FIELDS)
+        timed = timed.withColumn("part", F.floor((F.row_number().over(order) - 1) / max_rows).cast("int"))
+        groups.append("part")
     entry = F.struct(F.col("_ts").alias("ts"), F.struct(*BAR_FIELDS).alias("bar"))
-    weeks = timed.groupBy("ticker", week_monday("_ts").alias("week_start")).agg(
-        F.array_sort(F.collect_list(entry)).alias("_entries")
-    )
-    return weeks.select(
+    packed = timed.groupBy(*groups).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    return packed.select(
         F.col("ticker").cast("binary").alias("key"),
-        "week_start",
+        *groups[1:],
         encode_records(F.transform("_entries", lambda e: e["bar"])).alias("value"),
     )
 
 
+def pack_record_messages(rows: DataFrame, key: str = "ticker") -> DataFrame:
+    """One JSON object message per row (the single-record shape of a live feed).
+
+    ``key`` names the column whose UTF-8 text keys the message; every column
+    of the row goes into the object, nulls written as null. No grouping, so
+    no shuffle.
+    """
+    return rows.select(
+        F.col(key).cast("binary").alias("key"),
+        encode_record(F.struct(*rows.columns)).alias("value"),
+    )
+
+
 def pack_ticker_messages(bars: DataFrame) -> DataFrame:
     """One JSON array message per ticker over all its bars, with a count.
 
@@ -81,5 +103,3 @@ def pack_ticker_messages(bars: DataFrame) -> DataFrame:
         encode_records(F.transform("_entries", lambda e: e["bar"])).alias("value"),
     )
 
-
-BAR_ARRAY = T.ArrayType(BAR_RECORD)
