@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tickvault.plans import report_sql as sql
-from tickvault.plans import reports
+from tickvault.plans import maintenance, reports
 
 CASES = {
     "ticker_metrics": (reports.ticker_metrics, sql.TICKER_METRICS_SQL),
@@ -45,6 +45,9 @@ CASES = {
     "daily_vwap": (reports.daily_vwap, sql.DAILY_VWAP_SQL),
     "industry_rollup": (reports.industry_rollup, sql.INDUSTRY_ROLLUP_SQL),
     "intraday_volume_profile": (reports.intraday_volume_profile, sql.INTRADAY_VOLUME_PROFILE_SQL),
+    "archive_compaction": (maintenance.archive_compaction, sql.ARCHIVE_COMPACTION_SQL),
+    "message_sink": (maintenance.republish_messages, sql.MESSAGE_SINK_SQL),
+    "bar_validation": (maintenance.bar_validation, sql.BAR_VALIDATION_SQL),
 }
 
 

@@ -356,3 +356,13 @@ SELECT m.ticker, m.minute_of_day,
 FROM m JOIN d ON m.ticker = d.ticker AND m.day = d.day
 GROUP BY m.ticker, m.minute_of_day
 """
+
+ARCHIVE_COMPACTION_SQL = f"""
+SELECT {_TS} AS ts, CAST({_TS} AS DATE) AS trade_date, open, high, low, close, volume, ticker,
+       companyType AS company_type
+FROM bar_archive
+"""
+
+MESSAGE_SINK_SQL = """
+SELECT key, value FROM bar_messages WHERE value IS NOT NULL
+"""
