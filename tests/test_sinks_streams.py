@@ -178,3 +178,26 @@ def test_compacted_archive_keeps_rows_and_prunes_weeks(spark, tables):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
     assert sorted(pruned.collect()) == sorted(weekly_metrics(bars, as_of).collect())
+
+
+def test_concurrent_ingest_runs_both_streams_without_blocking(spark):
+    import json
+
+    from tickvault.sources.archive import read_archive
+    from tickvault.sinks.files import read_index
+    from tickvault.streaming.ingest import TickIngestTargets, await_all, await_any, start_concurrent_ingest
+
+    bar_dir, trade_dir = fresh_dir(spark, "bars"), fresh_dir(spark, "trades")
+    envelope(spark, ['[{"open":1},{"open":2}]', "bad"]).write.parquet(bar_dir)
+    page = [dict(zip(TRADE_RECORD.fieldNames(), trade("AAA", "2024-01-02 10:00:05")))]
+    envelope(spark, [json.dumps(page), json.dumps(page[0])]).write.parquet(trade_dir)
+    bars = TopicSpec("folder", bar_dir, "bars", starting_offsets="earliest", fail_on_data_loss=False)
+    trades = TopicSpec("folder", trade_dir, "trades", starting_offsets="earliest")
+    archive, archive_ck = fresh_dir(spark, "archive"), fresh_dir(spark, "archive-ck")
+    targets = TickIngestTargets(fresh_dir(spark, "index"), fresh_dir(spark, "index-ck"))
+    queries = start_concurrent_ingest(spark, bars, archive, archive_ck, trades, targets, available_now=True)
+    assert len(queries) == 2
+    assert await_any(spark, queries, 120)
+    await_all(queries)
+    assert read_archive(spark, archive).count() == 2
+    assert read_index(spark, targets.index_dir, TRADE_RECORD).count() == 2

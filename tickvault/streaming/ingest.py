@@ -131,6 +131,19 @@ def await_all(queries: list[StreamingQuery], raise_errors: bool = True) -> list[
     return errors
 
 
+def await_any(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: int | None = None) -> bool:
+    """Block until any query of the session ends (or the timeout passes).
+
+    Returns whether one ended. A query that ended with an error raises here;
+    the others keep running with their own checkpoints.
+    """
+    if timeout_seconds is None:
+        spark.streams.awaitAnyTermination()
+        return True
+    ended = spark.streams.awaitAnyTermination(timeout_seconds)
+    return bool(ended) or any(not q.isActive for q in queries)
+
+
 def start_concurrent_ingest(
     spark: SparkSession,
     bar_topic: TopicSpec,
@@ -144,7 +157,7 @@ def start_concurrent_ingest(
     """Start bar and trade ingest side by side in one session, neither blocking.
 
     Queries run on Spark's own stream threads; the caller waits on all of
-    them (``await_all``) or on any (``spark.streams.awaitAnyTermination``).
+    them (``await_all``) or on the first to end (``await_any``).
     """
     queries = [
         start_bar_ingest(
