@@ -150,3 +150,29 @@ def test_ticker_metrics_plan_has_one_exchange_and_no_python(spark, tables):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_wire_times_ignore_the_session_time_zone(spark):
+    from tickvault.functions.timefmt import minute_start, parse_wire_time, render_wire_time, week_monday
+
+    # 2018-11-04 00:00 to 01:00 did not exist on the Sao Paulo clock.
+    texts = ["2018-11-04 00:30:15", "2018-11-03 23:59:59", "2024-03-10 02:30:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "time string").select(
+        "time",
+        render_wire_time(parse_wire_time("time")).alias("back"),
+        render_wire_time(minute_start(parse_wire_time("time"))).alias("minute"),
+        week_monday(parse_wire_time("time")).cast("string").alias("monday"),
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/Sao_Paulo", "America/New_York", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = {r.time: r for r in df.collect()}
+            for t in texts:
+                assert rows[t].back == t
+                assert rows[t].minute == t[:16] + ":00"
+            assert rows["2018-11-04 00:30:15"].monday == "2018-10-29"
+            assert rows["2018-11-03 23:59:59"].monday == "2018-10-29"
+            assert rows["2024-03-10 02:30:00"].monday == "2024-03-04"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -30,6 +30,23 @@ def render_wire_time(ts: Column | str) -> Column:
 
 
 def week_monday(ts: Column | str) -> Column:
-    """Date of the Monday starting the timestamp's Monday-to-Sunday week."""
+    """Date of the Monday starting the timestamp's Monday-to-Sunday week.
+
+    Computed from the calendar date alone (``dayofweek`` is 1 on Sunday),
+    so no time zone takes part.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    day = F.to_date(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def minute_start(ts: Column | str) -> Column:
+    """A zone-less timestamp truncated to its minute, still zone-less.
+
+    Built from the timestamp's own fields; ``date_trunc`` would pass through
+    the session time zone and return a zoned timestamp.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.date_trunc("week", ts))
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0)
+    )

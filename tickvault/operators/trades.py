@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.timefmt import parse_wire_time
+from tickvault.functions.timefmt import minute_start, parse_wire_time
 from tickvault.schemas import TRADE_FIELDS
 
 
@@ -57,7 +57,7 @@ def minute_aggs() -> list[Column]:
 def minute_bars(trades: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per ticker from already de-duplicated trades."""
     timed = timed_trades(trades)
-    return timed.groupBy("ticker", F.date_trunc("minute", "ts").alias("minute")).agg(*minute_aggs())
+    return timed.groupBy("ticker", minute_start("ts").alias("minute")).agg(*minute_aggs())
 
 
 def bars_from_trades(trades: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.timefmt import parse_wire_time
+from tickvault.functions.timefmt import minute_start, parse_wire_time
 from tickvault.operators.metrics import end_aggs, extremes_aggs, first_aggs, keyed_bars, with_ratios
 from tickvault.operators.trades import flow_aggs, minute_aggs
 from tickvault.schemas import KEY, METRIC_COLUMNS, TRADE_FIELDS
@@ -40,7 +40,7 @@ def live_minute_bars(trades: DataFrame, dedup_horizon: str | None = None) -> Dat
     """One-minute bars per ticker, updated as trades arrive."""
     timed = distinct_trade_stream(trades, dedup_horizon).where(F.col("ticker").isNotNull())
     timed = timed.withColumn("ts", parse_wire_time("time")).where(F.col("ts").isNotNull())
-    return timed.groupBy("ticker", F.date_trunc("minute", "ts").alias("minute")).agg(*minute_aggs())
+    return timed.groupBy("ticker", minute_start("ts").alias("minute")).agg(*minute_aggs())
 
 
 def live_investor_flow(trades: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
