@@ -10,7 +10,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference_decoder
+from tests import plain_decoder
 from tests.test_indicators import brute_ema, brute_wilder
 from tickvault.plans import reports
 from tickvault.schemas import BAR_RECORD, TRADE_RECORD
@@ -25,11 +25,11 @@ def table(tables_dir, name, columns=None):
     (reports.decode_ticks, "tick_messages", TRADE_RECORD),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decoding_matches_reference_decoder(spark, data_root, folder, query, name, record):
+def test_decoding_matches_plain_python_decoder(spark, data_root, folder, query, name, record):
     tables_dir = os.path.join(data_root, folder)
     got = {(r.partition, r.offset): None if r.records is None else [tuple(x) for x in r.records]
            for r in query(spark, tables_dir).collect()}
-    want = {(m["partition"], m["offset"]): reference_decoder.decode(m["value"], record)
+    want = {(m["partition"], m["offset"]): plain_decoder.decode(m["value"], record)
             for m in table(tables_dir, name)}
     assert got == want
 
@@ -39,7 +39,7 @@ def test_late_message_report_matches_brute_force(spark, tables):
            for r in reports.late_message_report(spark, tables).collect()}
     want = {}
     for m in table(tables, "tick_messages"):
-        records = reference_decoder.decode(m["value"], TRADE_RECORD) or []
+        records = plain_decoder.decode(m["value"], TRADE_RECORD) or []
         times = []
         for rec in records:
             try:
@@ -141,7 +141,7 @@ def test_packed_messages_decode_to_the_week_bars(spark, tables):
     packed = reports.pack_messages(spark, tables).collect()
     assert len(packed) == len(weeks)
     for m in packed:
-        decoded = reference_decoder.decode(bytes(m.value), BAR_RECORD)
+        decoded = plain_decoder.decode(bytes(m.value), BAR_RECORD)
         key = (bytes(m.key).decode(), m.week_start)
         assert sorted(decoded, key=repr) == sorted(weeks[key], key=repr)
         assert [d[0] for d in decoded] == sorted(d[0] for d in decoded)
@@ -171,7 +171,7 @@ def test_weekly_bar_messages_match_brute_force(spark, tables):
     got = reports.weekly_bar_messages(spark, tables).collect()
     assert {r.ticker for r in got} == set(want)
     for r in got:
-        decoded = reference_decoder.decode(bytes(r.value), BAR_RECORD)
+        decoded = plain_decoder.decode(bytes(r.value), BAR_RECORD)
         assert r.records == len(want[r.ticker])
         assert sorted(decoded, key=repr) == sorted(want[r.ticker], key=repr)
         assert [json.loads(bytes(r.value))[i]["time"] for i in range(len(decoded))] == sorted(d[0] for d in decoded)
