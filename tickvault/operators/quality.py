@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.functions.codec import decode_records, payload_text
 from tickvault.functions.timefmt import parse_wire_time
@@ -95,7 +96,7 @@ def bar_replay_report(bars: DataFrame) -> DataFrame:
     )
 
 
-def payload_status(value: str = "value", record=None) -> tuple[Column, Column]:
+def payload_status(record: T.StructType, value: str = "value") -> tuple[Column, Column]:
     """``(status, records)`` of a message payload.
 
     ``null`` for a null value; ``invalid`` for text that is not UTF-8 JSON,
@@ -117,15 +118,15 @@ def payload_status(value: str = "value", record=None) -> tuple[Column, Column]:
     return status, records
 
 
-def payload_validation(messages: DataFrame, record) -> DataFrame:
+def payload_validation(messages: DataFrame, record: T.StructType) -> DataFrame:
     """Status and record count of every message, with its envelope and value."""
-    status, records = payload_status("value", record)
+    status, records = payload_status(record)
     return messages.select(
         "topic", "partition", "offset", "key", "value", status.alias("status"), records.alias("records")
     )
 
 
-def late_messages(messages: DataFrame, record, exchange_offset_hours: int = 7) -> DataFrame:
+def late_messages(messages: DataFrame, record: T.StructType, exchange_offset_hours: int = 7) -> DataFrame:
     """How late each message reached the topic relative to its newest record.
 
     ``newest_time`` is the latest parseable record time (exchange clock).
