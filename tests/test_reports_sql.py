@@ -45,6 +45,8 @@ CASES = {
     "daily_vwap": (reports.daily_vwap, sql.DAILY_VWAP_SQL),
     "industry_rollup": (reports.industry_rollup, sql.INDUSTRY_ROLLUP_SQL),
     "intraday_volume_profile": (reports.intraday_volume_profile, sql.INTRADAY_VOLUME_PROFILE_SQL),
+    "ema_close": (reports.ema_close, sql.EMA_CLOSE_SQL),
+    "wilder_rsi": (reports.wilder_rsi, sql.WILDER_RSI_SQL),
     "archive_compaction": (maintenance.archive_compaction, sql.ARCHIVE_COMPACTION_SQL),
     "message_sink": (maintenance.republish_messages, sql.MESSAGE_SINK_SQL),
     "bar_validation": (maintenance.bar_validation, sql.BAR_VALIDATION_SQL),

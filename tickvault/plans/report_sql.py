@@ -366,3 +366,45 @@ FROM bar_archive
 MESSAGE_SINK_SQL = """
 SELECT key, value FROM bar_messages WHERE value IS NOT NULL
 """
+
+_DAILY_CLOSES = f"""
+b AS ({_KEYED}
+  WHERE ticker IS NOT NULL AND companyType IS NOT NULL),
+d AS (SELECT ticker, company_type, CAST(ts AS DATE) AS day,
+             CAST(arg_max_null(close, ts) AS DOUBLE) AS close
+      FROM b WHERE ts IS NOT NULL GROUP BY ticker, company_type, CAST(ts AS DATE)),
+n AS (SELECT *, row_number() OVER (PARTITION BY ticker, company_type ORDER BY day) AS n,
+             close - lag(close) OVER (PARTITION BY ticker, company_type ORDER BY day) AS change
+      FROM d)"""
+
+EMA_CLOSE_SQL = f"""
+WITH RECURSIVE {_DAILY_CLOSES},
+e(ticker, company_type, n, ema) AS (
+  SELECT ticker, company_type, n, close FROM n WHERE n = 1
+  UNION ALL
+  SELECT n.ticker, n.company_type, n.n,
+         CASE WHEN e.ema IS NULL THEN n.close
+              WHEN n.close IS NULL THEN e.ema
+              ELSE (2.0 / 15) * n.close + (1 - 2.0 / 15) * e.ema END
+  FROM e JOIN n ON n.ticker = e.ticker AND n.company_type = e.company_type AND n.n = e.n + 1)
+SELECT n.ticker, n.company_type, n.day, e.ema
+FROM n JOIN e ON n.ticker = e.ticker AND n.company_type = e.company_type AND n.n = e.n
+"""
+
+WILDER_RSI_SQL = f"""
+WITH RECURSIVE {_DAILY_CLOSES},
+g AS (SELECT *, CASE WHEN change > 0 THEN change ELSE 0 END AS gain,
+                CASE WHEN change < 0 THEN -change ELSE 0 END AS loss
+      FROM n),
+s AS (SELECT ticker, company_type, 15 AS n, sum(gain) / 14 AS ag, sum(loss) / 14 AS al
+      FROM g WHERE n BETWEEN 2 AND 15 GROUP BY ticker, company_type HAVING max(n) = 15),
+r(ticker, company_type, n, ag, al) AS (
+  SELECT * FROM s
+  UNION ALL
+  SELECT g.ticker, g.company_type, g.n, (r.ag * 13 + g.gain) / 14, (r.al * 13 + g.loss) / 14
+  FROM r JOIN g ON g.ticker = r.ticker AND g.company_type = r.company_type AND g.n = r.n + 1)
+SELECT g.ticker, g.company_type, g.day,
+       CASE WHEN r.n IS NULL THEN NULL WHEN r.ag + r.al = 0 THEN 50.0
+            ELSE 100.0 * r.ag / (r.ag + r.al) END AS rsi
+FROM g LEFT JOIN r ON g.ticker = r.ticker AND g.company_type = r.company_type AND g.n = r.n
+"""
