@@ -37,6 +37,8 @@ def _norm(value):
         return bytes(value)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     if isinstance(value, float) and math.isnan(value):

@@ -47,6 +47,12 @@ CASES = {
     "intraday_volume_profile": (reports.intraday_volume_profile, sql.INTRADAY_VOLUME_PROFILE_SQL),
     "ema_close": (reports.ema_close, sql.EMA_CLOSE_SQL),
     "wilder_rsi": (reports.wilder_rsi, sql.WILDER_RSI_SQL),
+    "payload_validation": (maintenance.payload_validation_report, sql.PAYLOAD_VALIDATION_SQL),
+    "decode_bars": (reports.decode_bars, sql.DECODE_BARS_SQL),
+    "decode_ticks": (reports.decode_ticks, sql.DECODE_TICKS_SQL),
+    "explode_records": (reports.explode_records, sql.EXPLODE_RECORDS_SQL),
+    "flatten_records": (reports.flatten_records, sql.FLATTEN_RECORDS_SQL),
+    "late_message_report": (reports.late_message_report, sql.LATE_MESSAGE_REPORT_SQL),
     "archive_compaction": (maintenance.archive_compaction, sql.ARCHIVE_COMPACTION_SQL),
     "message_sink": (maintenance.republish_messages, sql.MESSAGE_SINK_SQL),
     "bar_validation": (maintenance.bar_validation, sql.BAR_VALIDATION_SQL),
@@ -63,6 +69,11 @@ def test_report_matches_sql(spark, tables, name):
 # where daily closes may take any of the tied bars; only reports with one
 # exact answer there are compared.
 ODD_CASES = [
+    "payload_validation",
+    "decode_bars",
+    "decode_ticks",
+    "flatten_records",
+    "late_message_report",
     "ticker_metrics",
     "volume_extremes",
     "bar_replay_report",

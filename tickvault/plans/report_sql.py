@@ -408,3 +408,118 @@ SELECT g.ticker, g.company_type, g.day,
             ELSE 100.0 * r.ag / (r.ag + r.al) END AS rsi
 FROM g LEFT JOIN r ON g.ticker = r.ticker AND g.company_type = r.company_type AND g.n = r.n
 """
+
+_PAYLOADS = """
+m AS (SELECT topic, "partition", "offset", value FROM bar_messages
+      UNION ALL
+      SELECT topic, "partition", "offset", value FROM tick_messages),
+t AS (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS doc FROM m),
+k AS (SELECT *, json_type(doc) AS kind,
+             CASE WHEN json_type(doc) = 'ARRAY' THEN json_array_length(doc) END AS n,
+             CASE WHEN json_type(doc) = 'ARRAY' THEN list_bool_and(list_transform(
+                 json_extract(doc, '$[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL'))) END AS objects
+      FROM t)"""
+
+PAYLOAD_VALIDATION_SQL = f"""
+WITH {_PAYLOADS},
+s AS (SELECT topic, "partition", "offset",
+             CASE WHEN value IS NULL THEN 'null'
+                  WHEN kind = 'OBJECT' THEN 'ok'
+                  WHEN kind = 'ARRAY' AND n = 0 THEN 'empty'
+                  WHEN kind = 'ARRAY' AND objects THEN 'ok'
+                  ELSE 'invalid' END AS status,
+             CASE WHEN kind = 'OBJECT' THEN 1 ELSE n END AS n
+      FROM k)
+SELECT topic, "partition", "offset", status,
+       CAST(CASE WHEN status = 'ok' THEN n ELSE 0 END AS INTEGER) AS records
+FROM s
+"""
+
+
+def _record_fields(fields: list[tuple[str, str]]) -> str:
+    """``struct_pack`` of one decoded record ``x`` (a JSON value) by field type."""
+    parts = []
+    for name, kind in fields:
+        path = f"'$.\"{name}\"'"
+        t = f"json_type(x, {path})"
+        text = f"json_extract_string(x, {path})"
+        if kind == "string":
+            expr = f"CASE WHEN {t} = 'VARCHAR' THEN {text} WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(x, {path}) AS VARCHAR) END"
+        elif kind in ("bigint", "int"):
+            target = "BIGINT" if kind == "bigint" else "INTEGER"
+            expr = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS {target}) END"
+        else:
+            expr = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({text} AS DOUBLE) END"
+        parts.append(f'"{name}" := {expr}')
+    return "struct_pack(" + ", ".join(parts) + ")"
+
+
+BAR_FIELD_TYPES = [
+    ("time", "string"), ("open", "bigint"), ("high", "bigint"), ("low", "bigint"),
+    ("close", "bigint"), ("volume", "bigint"), ("ticker", "string"), ("companyType", "string"),
+]
+TRADE_FIELD_TYPES = [
+    ("ticker", "string"), ("time", "string"), ("orderType", "string"), ("investorType", "string"),
+    ("volume", "bigint"), ("averagePrice", "double"), ("orderCount", "int"), ("prevPriceChange", "double"),
+]
+
+
+def _decoded(table: str, fields: list[tuple[str, str]]) -> str:
+    """Per message of ``table``: partition, offset, timestamp and ``records``."""
+    return f"""
+t AS (SELECT "partition", "offset", "timestamp",
+             CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS doc
+      FROM {table}),
+k AS (SELECT *, json_type(doc) AS kind FROM t),
+e AS (SELECT *, CASE WHEN kind = 'OBJECT' THEN [doc]
+                     WHEN kind = 'ARRAY' THEN json_extract(doc, '$[*]') END AS elements
+      FROM k),
+dec AS (SELECT "partition", "offset", "timestamp",
+               CASE WHEN elements IS NULL THEN NULL
+                    WHEN NOT coalesce(list_bool_and(list_transform(elements,
+                         lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true) THEN NULL
+                    ELSE list_transform(elements, lambda x: {_record_fields(fields)}) END AS records
+        FROM e)"""
+
+
+DECODE_BARS_SQL = f"""
+WITH {_decoded("bar_messages", BAR_FIELD_TYPES)}
+SELECT "partition", "offset", records FROM dec
+"""
+
+DECODE_TICKS_SQL = f"""
+WITH {_decoded("tick_messages", TRADE_FIELD_TYPES)}
+SELECT "partition", "offset", records FROM dec
+"""
+
+EXPLODE_RECORDS_SQL = f"""
+WITH {_decoded("bar_messages", BAR_FIELD_TYPES)}
+SELECT "partition", "offset", CAST(pos - 1 AS INTEGER) AS pos, records[pos] AS r
+FROM dec, range(1, len(records) + 1) AS p(pos)
+WHERE records IS NOT NULL
+"""
+
+
+def flattened(table: str, fields: list[tuple[str, str]]) -> str:
+    """Every decoded record of ``table`` as a row of its fields."""
+    columns = ", ".join(f'r."{name}" AS "{name}"' for name, _ in fields)
+    return f"""
+WITH {_decoded(table, fields)},
+u AS (SELECT unnest(records) AS r FROM dec WHERE records IS NOT NULL)
+SELECT {columns} FROM u
+"""
+
+
+FLATTEN_RECORDS_SQL = flattened("bar_messages", BAR_FIELD_TYPES)
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {_decoded("tick_messages", TRADE_FIELD_TYPES)},
+w AS (SELECT "partition", "offset", "timestamp",
+             list_max(list_transform(records, lambda x:
+               CASE WHEN regexp_full_match(x."time", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                    THEN try_strptime(x."time", '%Y-%m-%d %H:%M:%S') END)) AS newest_time
+      FROM dec)
+SELECT "partition", "offset", newest_time,
+       CAST(floor(epoch("timestamp")) + 7 * 3600 - epoch(newest_time) AS BIGINT) AS lag_seconds
+FROM w WHERE newest_time IS NOT NULL
+"""
