@@ -48,6 +48,7 @@ CASES = {
     "ema_close": (reports.ema_close, sql.EMA_CLOSE_SQL),
     "wilder_rsi": (reports.wilder_rsi, sql.WILDER_RSI_SQL),
     "payload_validation": (maintenance.payload_validation_report, sql.PAYLOAD_VALIDATION_SQL),
+    "gap_report": (reports.gap_report, sql.GAP_REPORT_SQL),
     "decode_bars": (reports.decode_bars, sql.DECODE_BARS_SQL),
     "decode_ticks": (reports.decode_ticks, sql.DECODE_TICKS_SQL),
     "explode_records": (reports.explode_records, sql.EXPLODE_RECORDS_SQL),

@@ -120,3 +120,18 @@ def test_company_type_conflicts_and_replay_report(spark):
     report = {r.trade_date.day: r for r in quality.bar_replay_report(df).collect()}
     assert (report[2].rows, report[2].distinct_rows, report[2].conflicting_times) == (3, 2, 1)
     assert (report[3].rows, report[3].distinct_rows, report[3].conflicting_times) == (1, 1, 0)
+
+
+def test_gap_report_counts_session_minutes(spark):
+    rows = [
+        bar("2024-01-02 09:15:00", 1, 1, 1, 1, 1),
+        bar("2024-01-02 09:15:30", 1, 1, 1, 1, 1),
+        bar("2024-01-02 11:29:00", 1, 1, 1, 1, 1),
+        bar("2024-01-02 11:30:00", 1, 1, 1, 1, 1),
+        bar("2024-01-02 14:45:00", 1, 1, 1, 1, 1),
+        bar("2024-01-02 12:00:00", 1, 1, 1, 1, 1),
+        bar(None, 1, 1, 1, 1, 1),
+    ]
+    (row,) = quality.gap_report(bars_df(spark, rows)).collect()
+    assert (row.bar_minutes, row.missing_minutes, row.off_session_bars) == (3, 223, 2)
+    assert quality.SESSION_LENGTH == 226

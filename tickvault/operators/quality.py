@@ -156,3 +156,33 @@ def late_messages(messages: DataFrame, record: T.StructType, exchange_offset_hou
         "newest_time",
         (broker_seconds + exchange_offset_hours * 3600 - newest_seconds).cast("long").alias("lag_seconds"),
     )
+
+
+# Trading session as minute-of-day ranges [start, end): 09:15-11:30, 13:00-14:30
+# and the 14:45 closing match. A bar at hh:mm covers that minute.
+SESSION_MINUTES = [(9 * 60 + 15, 11 * 60 + 30), (13 * 60, 14 * 60 + 30), (14 * 60 + 45, 14 * 60 + 46)]
+SESSION_LENGTH = sum(end - start for start, end in SESSION_MINUTES)
+
+
+def gap_report(bars: DataFrame) -> DataFrame:
+    """Per ticker and trading day: session minutes with and without a bar.
+
+    ``bar_minutes`` counts distinct session minutes holding at least one bar,
+    ``missing_minutes`` the rest of the session, ``off_session_bars`` bars
+    timed outside it. Two reducing aggregates: per ticker, day and minute,
+    then per ticker and day.
+    """
+    timed = bars.where(F.col("ticker").isNotNull()).withColumn("ts", parse_wire_time("time"))
+    timed = timed.where(F.col("ts").isNotNull())
+    minute = F.hour("ts") * 60 + F.minute("ts")
+    per_minute = timed.groupBy("ticker", F.to_date("ts").alias("trade_date"), minute.alias("m")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    in_session = F.lit(False)
+    for start, end in SESSION_MINUTES:
+        in_session = in_session | ((F.col("m") >= start) & (F.col("m") < end))
+    return per_minute.groupBy("ticker", "trade_date").agg(
+        F.count(F.when(in_session, True)).alias("bar_minutes"),
+        (F.lit(SESSION_LENGTH) - F.count(F.when(in_session, True))).alias("missing_minutes"),
+        F.coalesce(F.sum(F.when(~in_session, F.col("n"))), F.lit(0)).alias("off_session_bars"),
+    )

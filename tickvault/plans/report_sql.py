@@ -523,3 +523,14 @@ SELECT "partition", "offset", newest_time,
        CAST(floor(epoch("timestamp")) + 7 * 3600 - epoch(newest_time) AS BIGINT) AS lag_seconds
 FROM w WHERE newest_time IS NOT NULL
 """
+
+GAP_REPORT_SQL = f"""
+WITH b AS (SELECT ticker, {_TS} AS ts FROM bar_archive WHERE ticker IS NOT NULL),
+m AS (SELECT ticker, CAST(ts AS DATE) AS trade_date, hour(ts) * 60 + minute(ts) AS m, count(*) AS n
+      FROM b WHERE ts IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, (m >= 555 AND m < 690) OR (m >= 780 AND m < 870) OR m = 885 AS in_session FROM m)
+SELECT ticker, trade_date, CAST(count(*) FILTER (WHERE in_session) AS BIGINT) AS bar_minutes,
+       CAST(226 - count(*) FILTER (WHERE in_session) AS BIGINT) AS missing_minutes,
+       CAST(coalesce(sum(n) FILTER (WHERE NOT in_session), 0) AS BIGINT) AS off_session_bars
+FROM s GROUP BY ticker, trade_date
+"""

@@ -352,3 +352,8 @@ def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean share of daily volume per ticker and minute of the session."""
     return indicators.intraday_volume_profile(_bars(spark, tables_dir))
+
+
+def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session minutes with and without a bar, per ticker and trading day."""
+    return quality.gap_report(_bars(spark, tables_dir))
