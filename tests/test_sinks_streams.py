@@ -201,3 +201,25 @@ def test_concurrent_ingest_runs_both_streams_without_blocking(spark):
     await_all(queries)
     assert read_archive(spark, archive).count() == 2
     assert read_index(spark, targets.index_dir, TRADE_RECORD).count() == 2
+
+
+def test_live_minute_bars_with_bounded_state_equal_batch(spark):
+    import json
+
+    pages = [
+        [trade("AAA", "2024-01-02 10:00:05", volume=1), trade("AAA", "2024-01-02 10:00:30", volume=2, price=11.0)],
+        [trade("AAA", "2024-01-02 10:00:30", volume=2, price=11.0), trade("AAA", "2024-01-02 10:02:00", volume=3)],
+        [trade("AAA", "2024-01-02 10:05:00", volume=4)],
+    ]
+    fields = TRADE_RECORD.fieldNames()
+    topic_dir = fresh_dir(spark, "topic")
+    for i, page in enumerate(pages):
+        envelope(spark, [json.dumps([dict(zip(fields, t)) for t in page])], first_offset=i).write.mode(
+            "append"
+        ).parquet(topic_dir)
+    topic = TopicSpec("folder", topic_dir, "ticks", starting_offsets="earliest", max_files_per_trigger=1)
+    decoded = flatten_records(spark.read.parquet(topic_dir), TRADE_RECORD)
+    bounded = live_minute_bars(trade_rows(spark, topic), horizon="1 hour")
+    live = run_changelog(spark, bounded, ["ticker", "minute"])
+    assert sorted(live.collect()) == sorted(bars_from_trades(decoded).collect())
+    assert live.schema["minute"].dataType.simpleString() == "timestamp_ntz"

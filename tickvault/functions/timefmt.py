@@ -50,3 +50,23 @@ def minute_start(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0)
     )
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00 to a zone-less timestamp, read as UTC.
+
+    Built from the date and the clock fields, so no session time zone or
+    daylight-saving rule takes part.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def event_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the instant with the same UTC wall clock.
+
+    Streaming watermarks need a zoned timestamp; this conversion never
+    shifts a wall-clock time that a session zone's DST change skips.
+    """
+    return F.timestamp_seconds(epoch_seconds(ts))

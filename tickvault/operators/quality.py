@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.functions.codec import decode_records, payload_text
-from tickvault.functions.timefmt import parse_wire_time
+from tickvault.functions.timefmt import epoch_seconds, parse_wire_time
 from tickvault.schemas import BAR_FIELDS
 
 # Largest volume a 32-bit feed field can carry.
@@ -142,13 +142,7 @@ def late_messages(messages: DataFrame, record: T.StructType, exchange_offset_hou
             F.transform(decode_records("value", record), lambda r: parse_wire_time(r["time"]))
         ).alias("newest_time"),
     ).where(F.col("newest_time").isNotNull())
-    epoch_day = F.datediff(F.to_date("newest_time"), F.lit("1970-01-01").cast("date")).cast("long")
-    newest_seconds = (
-        epoch_day * 86400
-        + F.hour("newest_time") * 3600
-        + F.minute("newest_time") * 60
-        + F.second("newest_time")
-    )
+    newest_seconds = epoch_seconds("newest_time")
     broker_seconds = F.floor(F.unix_micros("timestamp") / F.lit(1_000_000))
     return decoded.select(
         "partition",

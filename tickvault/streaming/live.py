@@ -6,8 +6,9 @@ stream; the state of that step holds one entry per distinct trade seen.
 Messages can arrive days or weeks after the trades they carry, so no
 watermark bounds it by default; a state store backed by RocksDB
 (``spark.sql.streaming.stateStore.providerClass``) keeps it on disk.
-Passing ``dedup_horizon`` bounds the state instead, at the cost of counting
-a copy that arrives more than that long after the first one again.
+Passing a horizon bounds the state instead (``dedup_horizon`` for the
+flow, ``horizon`` for minute bars), at the cost of treating trades that
+arrive later than that as described on each function.
 
 Aggregates run in update mode: each micro-batch emits the rows of the keys
 it changed, and a changelog sink keeps them (see ``sinks.changelog``).
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.timefmt import minute_start, parse_wire_time
+from tickvault.functions.timefmt import event_instant, minute_start, parse_wire_time
 from tickvault.operators.metrics import end_aggs, extremes_aggs, first_aggs, keyed_bars, with_ratios
 from tickvault.operators.trades import flow_aggs, minute_aggs
 from tickvault.schemas import KEY, METRIC_COLUMNS, TRADE_FIELDS
@@ -28,7 +29,7 @@ def distinct_trade_stream(trades: DataFrame, dedup_horizon: str | None = None) -
     """Trade records with copies across messages dropped."""
     if dedup_horizon is None:
         return trades.dropDuplicates(TRADE_FIELDS)
-    stamped = trades.withColumn("_event", parse_wire_time("time").cast("timestamp"))
+    stamped = trades.withColumn("_event", event_instant(parse_wire_time("time")))
     return (
         stamped.withWatermark("_event", dedup_horizon)
         .dropDuplicatesWithinWatermark(TRADE_FIELDS)
@@ -36,11 +37,28 @@ def distinct_trade_stream(trades: DataFrame, dedup_horizon: str | None = None) -
     )
 
 
-def live_minute_bars(trades: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """One-minute bars per ticker, updated as trades arrive."""
-    timed = distinct_trade_stream(trades, dedup_horizon).where(F.col("ticker").isNotNull())
-    timed = timed.withColumn("ts", parse_wire_time("time")).where(F.col("ts").isNotNull())
-    return timed.groupBy("ticker", minute_start("ts").alias("minute")).agg(*minute_aggs())
+def live_minute_bars(trades: DataFrame, horizon: str | None = None) -> DataFrame:
+    """One-minute bars per ticker, updated as trades arrive.
+
+    Without ``horizon`` copies are dropped across the whole stream and every
+    minute stays in the state. With it, one watermark on the trade minute
+    bounds both: copies and minutes further than ``horizon`` behind the
+    latest trade seen leave the state, and trades arriving that late are
+    dropped.
+    """
+    timed = trades.where(F.col("ticker").isNotNull()).withColumn("ts", parse_wire_time("time"))
+    timed = timed.where(F.col("ts").isNotNull()).withColumn("minute", minute_start("ts"))
+    if horizon is None:
+        rows = timed.dropDuplicates(TRADE_FIELDS)
+        keys = ["ticker", "minute"]
+    else:
+        watermarked = timed.withColumn("_event_minute", event_instant("minute")).withWatermark(
+            "_event_minute", horizon
+        )
+        rows = watermarked.dropDuplicatesWithinWatermark(TRADE_FIELDS)
+        keys = ["ticker", "minute", "_event_minute"]
+    bars = rows.groupBy(*keys).agg(*minute_aggs())
+    return bars.select("ticker", "minute", "open", "high", "low", "close", "volume", "trades")
 
 
 def live_investor_flow(trades: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -73,7 +91,7 @@ def start_live_minute_bars(
     topic,
     changelog_dir: str,
     checkpoint_dir: str,
-    dedup_horizon: str | None = None,
+    horizon: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ):
@@ -84,7 +102,7 @@ def start_live_minute_bars(
     """
     from tickvault.streaming.ingest import trade_rows
 
-    updates = live_minute_bars(trade_rows(spark, topic), dedup_horizon)
+    updates = live_minute_bars(trade_rows(spark, topic), horizon)
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
 
 
