@@ -135,3 +135,20 @@ def test_gap_report_counts_session_minutes(spark):
     (row,) = quality.gap_report(bars_df(spark, rows)).collect()
     assert (row.bar_minutes, row.missing_minutes, row.off_session_bars) == (3, 223, 2)
     assert quality.SESSION_LENGTH == 226
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from tickvault.operators.joins import checked_broadcast, join_dimension
+
+    small = spark.createDataFrame([("AAA", "x" * 100), ("BBB", None)], "ticker string, name string")
+    assert checked_broadcast(small, max_bytes=50) is small
+    big = bars_df(spark, [bar("2024-01-02 10:00:00", 1, 1, 1, 1, 1, t) for t in ["AAA", "CCC"]])
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(join_dimension(big, small, "ticker"))
+        assert "BroadcastHashJoin" not in plan(join_dimension(big, small, "ticker", max_bytes=50))
+        assert "BroadcastHashJoin" not in plan(join_dimension(big, small, "ticker", max_rows=1))
+        assert join_dimension(big, small, "ticker", max_rows=1).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
