@@ -40,6 +40,18 @@ class TopicSpec:
     max_files_per_trigger: int | None = None
 
 
+def bar_topic(kind: str, location: str, topic: str = "bars", starting_offsets: str = "latest") -> TopicSpec:
+    """The bar topic: a new subscription starts at the latest offsets and
+    carries on past lost offsets (bars missed can be re-crawled)."""
+    return TopicSpec(kind, location, topic, starting_offsets, fail_on_data_loss=False)
+
+
+def trade_topic(kind: str, location: str, topic: str = "trades", starting_offsets: str = "latest") -> TopicSpec:
+    """The trade topic: a new subscription starts at the latest offsets and
+    stops when offsets were lost."""
+    return TopicSpec(kind, location, topic, starting_offsets, fail_on_data_loss=True)
+
+
 def subscribe(
     spark: SparkSession,
     servers: str,
