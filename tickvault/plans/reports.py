@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
-from tickvault.operators import indicators, messages, metrics, profiles, quality, selection, trades
+from tickvault.operators import indicators, messages, metrics, model, profiles, quality, selection, trades
 from tickvault.schemas import BAR_RECORD, TRADE_RECORD
 from tickvault.session import read_table
 
@@ -328,8 +328,6 @@ def weekly_bar_messages(
 
 def investor_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the investor-segment classifier and report its hold-out scores."""
-    from tickvault.operators import model
-
     features = model.trade_features(_trades(spark, tables_dir)).checkpoint(eager=True)
     fitted = model.train_investor_model(features)
     return model.held_out_report(fitted, features)

@@ -23,6 +23,8 @@ from tickvault.functions.timefmt import event_instant, minute_start, parse_wire_
 from tickvault.operators.metrics import end_aggs, extremes_aggs, first_aggs, keyed_bars, with_ratios
 from tickvault.operators.trades import flow_aggs, minute_aggs
 from tickvault.schemas import KEY, METRIC_COLUMNS, TRADE_FIELDS
+from tickvault.sinks.changelog import start_changelog
+from tickvault.streaming.ingest import bar_rows, trade_rows
 
 
 def distinct_trade_stream(trades: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -79,8 +81,6 @@ def live_ticker_metrics(bars: DataFrame) -> DataFrame:
 
 
 def _start(updates: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool, processing_time):
-    from tickvault.sinks.changelog import start_changelog
-
     return start_changelog(
         updates, changelog_dir, checkpoint_dir, available_now=available_now, processing_time=processing_time
     )
@@ -100,8 +100,6 @@ def start_live_minute_bars(
     Read the current bars with ``sinks.changelog.current_view(spark,
     changelog_dir, ["ticker", "minute"])``.
     """
-    from tickvault.streaming.ingest import trade_rows
-
     updates = live_minute_bars(trade_rows(spark, topic), horizon)
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
 
@@ -116,8 +114,6 @@ def start_live_investor_flow(
     processing_time: str | None = None,
 ):
     """Keep investor flow current from the trade topic in a changelog folder."""
-    from tickvault.streaming.ingest import trade_rows
-
     updates = live_investor_flow(trade_rows(spark, topic), dedup_horizon)
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
 
@@ -131,7 +127,5 @@ def start_live_ticker_metrics(
     processing_time: str | None = None,
 ):
     """Keep ticker metrics current from the bar topic in a changelog folder."""
-    from tickvault.streaming.ingest import bar_rows
-
     updates = live_ticker_metrics(bar_rows(spark, topic))
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
