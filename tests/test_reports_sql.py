@@ -49,6 +49,7 @@ CASES = {
     "wilder_rsi": (reports.wilder_rsi, sql.WILDER_RSI_SQL),
     "payload_validation": (maintenance.payload_validation_report, sql.PAYLOAD_VALIDATION_SQL),
     "gap_report": (reports.gap_report, sql.GAP_REPORT_SQL),
+    "bars_from_trades": (reports.bars_from_trades, sql.BARS_FROM_TRADES_SQL),
     "decode_bars": (reports.decode_bars, sql.DECODE_BARS_SQL),
     "decode_ticks": (reports.decode_ticks, sql.DECODE_TICKS_SQL),
     "explode_records": (reports.explode_records, sql.EXPLODE_RECORDS_SQL),
@@ -66,26 +67,10 @@ def test_report_matches_sql(spark, tables, name):
     assert_same_rows(build(spark, tables), tables, statement)
 
 
-# The odd tables hold re-crawled bars that share a time but not their prices,
-# where daily closes may take any of the tied bars; only reports with one
-# exact answer there are compared.
-ODD_CASES = [
-    "payload_validation",
-    "decode_bars",
-    "decode_ticks",
-    "flatten_records",
-    "late_message_report",
-    "ticker_metrics",
-    "volume_extremes",
-    "bar_replay_report",
-    "tick_replay_report",
-    "investor_flow",
-    "company_type_conflicts",
-    "metrics_changes",
-    "enrich_company_type",
-    "universe_metrics",
-    "vwap",
-]
+# The odd tables hold nulls, repeated rows and bars re-crawled at one time
+# with other prices; ties resolve deterministically, so every report has one
+# exact answer there too.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

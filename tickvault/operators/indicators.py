@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tickvault.functions.percent import growth, price_range_percent
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
-from tickvault.operators.metrics import keyed_bars
+from tickvault.operators.metrics import earliest, keyed_bars, latest
 from tickvault.schemas import EXTENDED_COLUMNS, KEY, METRIC_COLUMNS
 
 # Exact integer type for sums of price times volume.
@@ -44,15 +44,15 @@ def daily_summary(bars: DataFrame) -> DataFrame:
     """
     keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))
     return keyed.groupBy(*KEY, F.to_date("ts").alias("day")).agg(
-        F.min_by("open", "ts").alias("open"),
+        earliest("open").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "ts").alias("close"),
+        latest("close").alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.max_by("open", "ts").alias("last_open"),
+        latest("open").alias("last_open"),
         *_price_volume_aggs(),
     )
 
@@ -183,9 +183,9 @@ def extended_metrics(bars: DataFrame) -> DataFrame:
         F.max("high").cast("double").alias("max_high"),
         F.min("low").cast("double").alias("min_low"),
         F.min("first_ts").alias("first_time"),
-        F.min_by("open", "first_ts").cast("double").alias("first_open_value"),
+        earliest("open", "first_ts").cast("double").alias("first_open_value"),
         F.max("last_ts").alias("end_time"),
-        F.max_by("last_open", "last_ts").cast("double").alias("end_open_value"),
+        latest("last_open", "last_ts").cast("double").alias("end_open_value"),
         F.sum("pv").alias("pv"),
         F.sum("pv_volume").alias("pv_volume"),
         F.stddev_samp(F.when(F.col("day").isNotNull(), F.col("ret"))).alias("volatility"),

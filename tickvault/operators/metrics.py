@@ -13,7 +13,9 @@ a large share of all bars never lands whole on one task.
 
 First and last opens use ``min_by``/``max_by`` on the parsed time instead of
 positional ``first``/``last``: the open reported always belongs to a bar at
-the reported time, whatever the row order or partitioning.
+the reported time. Bars tied at that time (a re-crawl that revised a bar)
+resolve to the smallest open at the first time and the largest at the last,
+so results never depend on row order or partitioning.
 """
 
 from __future__ import annotations
@@ -43,6 +45,23 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def earliest(value: str, ts: str = "ts") -> Column:
+    """``value`` of a row at the earliest non-null ``ts``.
+
+    Rows tied at that time resolve to the smallest non-null value, so the
+    result never depends on row order or partitioning.
+    """
+    order = F.when(F.col(ts).isNotNull(), F.struct(F.col(ts), F.col(value).isNull(), F.col(value)))
+    return F.min_by(value, order)
+
+
+def latest(value: str, ts: str = "ts") -> Column:
+    """``value`` of a row at the latest non-null ``ts``; ties go to the largest
+    non-null value."""
+    order = F.when(F.col(ts).isNotNull(), F.struct(F.col(ts), F.col(value).isNotNull(), F.col(value)))
+    return F.max_by(value, order)
+
+
 def extremes_aggs() -> list[Column]:
     return [
         F.sum("volume").alias("total_volume"),
@@ -54,14 +73,14 @@ def extremes_aggs() -> list[Column]:
 def first_aggs() -> list[Column]:
     return [
         F.min("ts").alias("first_time"),
-        F.min_by("open", "ts").cast("double").alias("first_open_value"),
+        earliest("open").cast("double").alias("first_open_value"),
     ]
 
 
 def end_aggs() -> list[Column]:
     return [
         F.max("ts").alias("end_time"),
-        F.max_by("open", "ts").cast("double").alias("end_open_value"),
+        latest("open").cast("double").alias("end_open_value"),
     ]
 
 

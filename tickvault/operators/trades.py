@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import minute_start, parse_wire_time
+from tickvault.operators.metrics import earliest, latest
 from tickvault.schemas import TRADE_FIELDS
 
 
@@ -45,10 +46,10 @@ def latest_ticks(trades: DataFrame, n: int = 100) -> DataFrame:
 
 def minute_aggs() -> list[Column]:
     return [
-        F.min_by("averagePrice", "ts").alias("open"),
+        earliest("averagePrice").alias("open"),
         F.max("averagePrice").alias("high"),
         F.min("averagePrice").alias("low"),
-        F.max_by("averagePrice", "ts").alias("close"),
+        latest("averagePrice").alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ]

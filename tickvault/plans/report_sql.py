@@ -17,6 +17,16 @@ _TS = (
 )
 
 
+def _earliest(value: str, ts: str = "ts") -> str:
+    """Value at the earliest time; ties to the smallest non-null value."""
+    return f"arg_min_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NULL, {value}) END)"
+
+
+def _latest(value: str, ts: str = "ts") -> str:
+    """Value at the latest time; ties to the largest non-null value."""
+    return f"arg_max_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NOT NULL, {value}) END)"
+
+
 def _pct(numerator: str, denominator: str) -> str:
     ratio = f"(({numerator}) / NULLIF({denominator}, 0) * 100)"
     return f"CAST(round(CAST(CAST({ratio} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
@@ -27,14 +37,14 @@ _KEYED = f"""
          open, high, low, close, volume
   FROM bar_archive"""
 
-_SUMMARY_COLUMNS = """
+_SUMMARY_COLUMNS = f"""
          CAST(sum(volume) AS BIGINT) AS total_volume,
          CAST(max(high) AS DOUBLE) AS max_high,
          CAST(min(low) AS DOUBLE) AS min_low,
          min(ts) AS first_time,
-         CAST(arg_min_null(open, ts) AS DOUBLE) AS first_open_value,
+         CAST({_earliest("open")} AS DOUBLE) AS first_open_value,
          max(ts) AS end_time,
-         CAST(arg_max_null(open, ts) AS DOUBLE) AS end_open_value"""
+         CAST({_latest("open")} AS DOUBLE) AS end_open_value"""
 
 _METRIC_SELECT = f"""
   ticker, company_type, total_volume, max_high, min_low, first_time, first_open_value,
@@ -53,14 +63,14 @@ SELECT {_METRIC_SELECT} FROM s
 FIRST_OPEN_SQL = f"""
 WITH b AS ({_KEYED})
 SELECT ticker, company_type, min(ts) AS first_time,
-       CAST(arg_min_null(open, ts) AS DOUBLE) AS first_open_value
+       CAST({_earliest("open")} AS DOUBLE) AS first_open_value
 FROM b GROUP BY ticker, company_type
 """
 
 END_OPEN_SQL = f"""
 WITH b AS ({_KEYED})
 SELECT ticker, company_type, max(ts) AS end_time,
-       CAST(arg_max_null(open, ts) AS DOUBLE) AS end_open_value
+       CAST({_latest("open")} AS DOUBLE) AS end_open_value
 FROM b GROUP BY ticker, company_type
 """
 
@@ -158,8 +168,8 @@ _DAILY = f"""
 WITH b AS ({_KEYED}
   WHERE ticker IS NOT NULL AND companyType IS NOT NULL),
 d AS (SELECT ticker, company_type, CAST(ts AS DATE) AS day,
-             arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
-             arg_max_null(close, ts) AS close, CAST(sum(volume) AS BIGINT) AS volume,
+             {_earliest("open")} AS open, max(high) AS high, min(low) AS low,
+             {_latest("close")} AS close, CAST(sum(volume) AS BIGINT) AS volume,
              CAST(count(*) AS BIGINT) AS bars
       FROM b WHERE ts IS NOT NULL GROUP BY ticker, company_type, CAST(ts AS DATE)),
 w AS (SELECT *,
@@ -371,7 +381,7 @@ _DAILY_CLOSES = f"""
 b AS ({_KEYED}
   WHERE ticker IS NOT NULL AND companyType IS NOT NULL),
 d AS (SELECT ticker, company_type, CAST(ts AS DATE) AS day,
-             CAST(arg_max_null(close, ts) AS DOUBLE) AS close
+             CAST({_latest("close")} AS DOUBLE) AS close
       FROM b WHERE ts IS NOT NULL GROUP BY ticker, company_type, CAST(ts AS DATE)),
 n AS (SELECT *, row_number() OVER (PARTITION BY ticker, company_type ORDER BY day) AS n,
              close - lag(close) OVER (PARTITION BY ticker, company_type ORDER BY day) AS change
@@ -534,3 +544,14 @@ SELECT ticker, trade_date, CAST(count(*) FILTER (WHERE in_session) AS BIGINT) AS
        CAST(coalesce(sum(n) FILTER (WHERE NOT in_session), 0) AS BIGINT) AS off_session_bars
 FROM s GROUP BY ticker, trade_date
 """
+
+BARS_FROM_TRADES_SQL = f"""
+WITH t AS (SELECT DISTINCT ticker, time, orderType, investorType, volume, averagePrice, orderCount,
+                  prevPriceChange FROM trade_log),
+b AS (SELECT *, {_TS} AS ts FROM t WHERE ticker IS NOT NULL)
+SELECT ticker, date_trunc('minute', ts) AS minute,
+       {_earliest("averagePrice")} AS open, max(averagePrice) AS high, min(averagePrice) AS low,
+       {_latest("averagePrice")} AS close, CAST(sum(volume) AS BIGINT) AS volume,
+       CAST(count(*) AS BIGINT) AS trades
+FROM b WHERE ts IS NOT NULL GROUP BY ticker, date_trunc('minute', ts)
+"""
