@@ -50,6 +50,7 @@ CASES = {
     "payload_validation": (maintenance.payload_validation_report, sql.PAYLOAD_VALIDATION_SQL),
     "gap_report": (reports.gap_report, sql.GAP_REPORT_SQL),
     "bars_from_trades": (reports.bars_from_trades, sql.BARS_FROM_TRADES_SQL),
+    "latest_ticks": (reports.latest_ticks, sql.LATEST_TICKS_SQL),
     "decode_bars": (reports.decode_bars, sql.DECODE_BARS_SQL),
     "decode_ticks": (reports.decode_ticks, sql.DECODE_TICKS_SQL),
     "explode_records": (reports.explode_records, sql.EXPLODE_RECORDS_SQL),

@@ -35,11 +35,13 @@ def timed_trades(trades: DataFrame) -> DataFrame:
 def latest_ticks(trades: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` latest trades of each ticker; rows unchanged, copies separate.
 
-    Rows at the cut-off time fill the remaining places in any order.
-    ``row_number() <= n`` lets Spark insert a partial per-ticker limit before
-    the shuffle, so each map task sends at most ``n`` rows per ticker.
+    Rows at the cut-off time fill the remaining places in the order of their
+    other columns (ascending, nulls first), so the choice is the same on every
+    run. ``row_number() <= n`` lets Spark insert a partial per-ticker limit
+    before the shuffle, so each map task sends at most ``n`` rows per ticker.
     """
-    window = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
+    tie_break = [F.col(c).asc_nulls_first() for c in TRADE_FIELDS if c != "ticker"]
+    window = Window.partitionBy("ticker").orderBy(F.col("ts").desc(), *tie_break)
     ranked = timed_trades(trades).withColumn("_rank", F.row_number().over(window))
     return ranked.where(F.col("_rank") <= n).select(*TRADE_FIELDS)
 

@@ -555,3 +555,16 @@ SELECT ticker, date_trunc('minute', ts) AS minute,
        CAST(count(*) AS BIGINT) AS trades
 FROM b WHERE ts IS NOT NULL GROUP BY ticker, date_trunc('minute', ts)
 """
+
+LATEST_TICKS_SQL = f"""
+WITH t AS (SELECT *, {_TS} AS ts FROM trade_log WHERE ticker IS NOT NULL),
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY ticker
+        ORDER BY ts DESC, time ASC NULLS FIRST, orderType ASC NULLS FIRST,
+                 investorType ASC NULLS FIRST, volume ASC NULLS FIRST,
+                 averagePrice ASC NULLS FIRST, orderCount ASC NULLS FIRST,
+                 prevPriceChange ASC NULLS FIRST) AS rk
+      FROM t WHERE ts IS NOT NULL)
+SELECT ticker, time, orderType, investorType, volume, averagePrice, orderCount, prevPriceChange
+FROM r WHERE rk <= 100
+"""
