@@ -51,6 +51,8 @@ CASES = {
     "gap_report": (reports.gap_report, sql.GAP_REPORT_SQL),
     "bars_from_trades": (reports.bars_from_trades, sql.BARS_FROM_TRADES_SQL),
     "latest_ticks": (reports.latest_ticks, sql.LATEST_TICKS_SQL),
+    "pack_messages": (reports.pack_messages, sql.PACK_MESSAGES_SQL),
+    "weekly_bar_messages": (reports.weekly_bar_messages, sql.WEEKLY_BAR_MESSAGES_SQL),
     "decode_bars": (reports.decode_bars, sql.DECODE_BARS_SQL),
     "decode_ticks": (reports.decode_ticks, sql.DECODE_TICKS_SQL),
     "explode_records": (reports.explode_records, sql.EXPLODE_RECORDS_SQL),

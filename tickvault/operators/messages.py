@@ -8,7 +8,7 @@ message gives back exactly the bars packed into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,19 @@ def flatten_records(messages: DataFrame, record: T.StructType) -> DataFrame:
     return decoded.select(F.inline("records"))
 
 
+def _bar_entry(ts: str = "_ts") -> Column:
+    """Sort entry of one bar: its time, then every field behind a null flag.
+
+    Sorting these entries orders bars by time and breaks ties on the fields
+    with non-null values before nulls, so a message's bytes never depend on
+    the order the bars arrived in.
+    """
+    key = []
+    for name in BAR_FIELDS:
+        key += [F.col(name).isNull().alias(f"{name}_null"), F.col(name).alias(name)]
+    return F.struct(F.col(ts).alias("ts"), F.struct(*key).alias("key"), F.struct(*BAR_FIELDS).alias("bar"))
+
+
 def pack_messages(bars: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One JSON array message of bars per ticker and week.
 
@@ -64,11 +77,11 @@ def pack_messages(bars: DataFrame, max_rows: int | None = None) -> DataFrame:
     timed = timed.where(F.col("_ts").isNotNull()).withColumn("week_start", week_monday("_ts"))
     groups = ["ticker", "week_start"]
     if max_rows is not None:
-        order = Window.partitionBy("ticker", "week_start").orderBy("_ts", *BAR_FIELDS)
+        tie_break = [F.col(c).asc_nulls_last() for c in BAR_FIELDS]
+        order = Window.partitionBy("ticker", "week_start").orderBy("_ts", *tie_break)
         timed = timed.withColumn("part", F.floor((F.row_number().over(order) - 1) / max_rows).cast("int"))
         groups.append("part")
-    entry = F.struct(F.col("_ts").alias("ts"), F.struct(*BAR_FIELDS).alias("bar"))
-    packed = timed.groupBy(*groups).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    packed = timed.groupBy(*groups).agg(F.array_sort(F.collect_list(_bar_entry())).alias("_entries"))
     return packed.select(
         F.col("ticker").cast("binary").alias("key"),
         *groups[1:],
@@ -95,8 +108,7 @@ def pack_ticker_messages(bars: DataFrame) -> DataFrame:
     For bars already cut to one week; ``records`` is the number of bars.
     """
     timed = bars.withColumn("_ts", parse_wire_time("time"))
-    entry = F.struct(F.col("_ts").alias("ts"), F.struct(*BAR_FIELDS).alias("bar"))
-    grouped = timed.groupBy("ticker").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    grouped = timed.groupBy("ticker").agg(F.array_sort(F.collect_list(_bar_entry())).alias("_entries"))
     return grouped.select(
         "ticker",
         F.size("_entries").cast("int").alias("records"),

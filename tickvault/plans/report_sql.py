@@ -568,3 +568,38 @@ r AS (SELECT *, row_number() OVER (
 SELECT ticker, time, orderType, investorType, volume, averagePrice, orderCount, prevPriceChange
 FROM r WHERE rk <= 100
 """
+
+_BAR_ENTRY = (
+    "struct_pack(ts := ts, key := struct_pack("
+    + ", ".join(f"{c}_null := {c} IS NULL, {c} := {c}" for c in [f for f, _ in BAR_FIELD_TYPES])
+    + "), bar := struct_pack("
+    + ", ".join(f"{c} := {c}" for c in [f for f, _ in BAR_FIELD_TYPES])
+    + "))"
+)
+
+PACK_MESSAGES_SQL = f"""
+WITH b AS (SELECT *, {_TS} AS ts FROM bar_archive WHERE ticker IS NOT NULL),
+w AS (SELECT ticker,
+             CAST(ts AS DATE) - CAST((dayofweek(CAST(ts AS DATE)) + 6) % 7 AS INTEGER) AS week_start,
+             list_sort(list({_BAR_ENTRY})) AS entries
+      FROM b WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT encode(ticker) AS key, week_start,
+       encode(CAST(to_json(list_transform(entries, lambda e: e.bar)) AS VARCHAR)) AS value
+FROM w
+"""
+
+WEEKLY_BAR_MESSAGES_SQL = f"""
+WITH mem AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM watchlists
+             WHERE list_name = 'LARGECAP' AND added_on <= DATE '2024-10-30'
+               AND (removed_on IS NULL OR removed_on > DATE '2024-10-30')),
+p AS ({_LATEST_PROFILE}),
+a AS (SELECT *, {_TS} AS ts FROM bar_archive),
+b AS (SELECT a.time, a.open, a.high, a.low, a.close, a.volume, a.ticker, p.companyType, a.ts
+      FROM a LEFT JOIN p ON a.ticker = p.ticker
+      WHERE a.ticker IN (SELECT ticker FROM mem)
+        AND a.ts >= TIMESTAMP '2024-10-21 00:00:00' AND a.ts < TIMESTAMP '2024-10-28 00:00:00'),
+w AS (SELECT ticker, list_sort(list({_BAR_ENTRY})) AS entries FROM b GROUP BY ticker)
+SELECT ticker, CAST(len(entries) AS INTEGER) AS records,
+       encode(CAST(to_json(list_transform(entries, lambda e: e.bar)) AS VARCHAR)) AS value
+FROM w
+"""
