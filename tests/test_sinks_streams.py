@@ -223,3 +223,16 @@ def test_live_minute_bars_with_bounded_state_equal_batch(spark):
     live = run_changelog(spark, bounded, ["ticker", "minute"])
     assert sorted(live.collect()) == sorted(bars_from_trades(decoded).collect())
     assert live.schema["minute"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_tick_ingest_starts_every_sink_then_reports_the_failed_one(spark):
+    from tickvault.streaming.ingest import TickIngestTargets, await_all, start_tick_ingest
+
+    topic_dir = fresh_dir(spark, "topic")
+    envelope(spark, ['[{"ticker":"AAA","time":"2024-01-02 10:00:05"}]']).write.parquet(topic_dir)
+    topic = TopicSpec("folder", topic_dir, "trades", starting_offsets="earliest")
+    targets = TickIngestTargets(fresh_dir(spark, "index"), fresh_dir(spark, "index-ck"), fresh_dir(spark, "console-ck"))
+    with pytest.raises(SinkFailure) as failure:
+        start_tick_ingest(spark, topic, targets, available_now=True, index_format="no.such.format")
+    await_all(failure.value.running)
+    assert len(failure.value.running) == 1 and len(failure.value.errors) == 1

@@ -105,17 +105,21 @@ def start_tick_ingest(
     except Exception as exc:
         errors.append(exc)
     if errors:
-        await_all(queries, raise_errors=False)
-        raise SinkFailure(errors)
+        raise SinkFailure(errors, running=queries)
     return queries
 
 
 class SinkFailure(RuntimeError):
-    """One or more sinks failed; the others ran to completion."""
+    """One or more sinks failed after every sink was tried.
+
+    ``running`` holds queries that did start; they keep their own offsets
+    and output, and the caller decides whether to wait for or stop them.
+    """
 
-    def __init__(self, errors: list[BaseException]):
+    def __init__(self, errors: list[BaseException], running: list[StreamingQuery] | None = None):
         super().__init__("; ".join(str(e) for e in errors))
         self.errors = errors
+        self.running = running or []
 
 
 def await_all(queries: list[StreamingQuery], raise_errors: bool = True) -> list[BaseException]:
