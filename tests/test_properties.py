@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -127,3 +128,56 @@ def test_daily_indicators_match_brute_force(spark, values):
     for column, want in [("ma_14", brute_ma(values, 14)), ("ma_30", brute_ma(values, 30)), ("rsi", brute_rsi(values))]:
         for g, w in zip([r[column] for r in got], want):
             assert (g is None and w is None) or abs(g - w) < 1e-9
+
+
+field_values = st.one_of(
+    st.none(),
+    st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.text(max_size=6),
+)
+TEXT_FIELDS = {"ticker", "time"}
+# A fractional number in a text field is rendered by Spark's JSON writer
+# (1.0E7), not kept as its source text; that case is pinned separately.
+records = st.dictionaries(
+    st.sampled_from(["ticker", "time", "volume", "averagePrice", "orderCount", "Volume", "extra"]),
+    field_values,
+    max_size=6,
+).map(lambda d: {k: v for k, v in d.items() if not (k in TEXT_FIELDS and isinstance(v, float))})
+payloads = st.one_of(
+    st.lists(st.one_of(records, st.none()), max_size=4).map(json.dumps),
+    records.map(json.dumps),
+    st.lists(records, min_size=1, max_size=3).map(lambda r: json.dumps(r)[:-1]),
+    st.lists(st.one_of(records, st.integers()), min_size=1, max_size=3).map(json.dumps),
+    st.sampled_from(["", "null", "5", '"text"', "[]", "not json"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(st.one_of(st.none(), payloads), min_size=1, max_size=30))
+def test_trade_decoding_matches_the_plain_rules(spark, batch):
+    from pyspark.sql import functions as F
+
+    from tests.plain_decoder import decode
+    from tickvault.functions.codec import decode_records
+    from tickvault.schemas import TRADE_RECORD
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, v string")
+    got = {
+        r.i: None if r.records is None else [tuple(x) for x in r.records]
+        for r in df.select("i", decode_records(F.col("v").cast("binary"), TRADE_RECORD).alias("records")).collect()
+    }
+    for i, payload in enumerate(batch):
+        want = decode(None if payload is None else payload.encode(), TRADE_RECORD)
+        assert got[i] == want, (payload, got[i], want)
+
+
+def test_fraction_in_a_text_field_takes_the_json_writer_form(spark):
+    from pyspark.sql import functions as F
+
+    from tickvault.functions.codec import decode_records
+    from tickvault.schemas import TRADE_RECORD
+
+    df = spark.createDataFrame([('[{"ticker": 10000000.0, "time": 12}]',)], "v string")
+    (rec,) = df.select(decode_records(F.col("v").cast("binary"), TRADE_RECORD).alias("r")).first().r
+    assert (rec.ticker, rec.time) == ("1.0E7", "12")

@@ -3,7 +3,9 @@
 A message value is UTF-8 JSON: an array of record objects, or one bare
 record object. Decoding uses a fixed record schema (never inference), so
 fields match by exact name, unknown fields are ignored and a value that does
-not fit its field's type becomes null without failing the row. Null, empty,
+not fit its field's type becomes null without failing the row. A number in a
+text field becomes text: an integer keeps its digits, a fraction takes the
+JSON writer's form (``10000000.0`` reads as ``1.0E7``). Null, empty,
 non-JSON or truncated text, JSON scalars and arrays holding any non-object
 element decode to null; ``[]`` decodes to an empty array.
 """
