@@ -181,3 +181,34 @@ def test_fraction_in_a_text_field_takes_the_json_writer_form(spark):
     df = spark.createDataFrame([('[{"ticker": 10000000.0, "time": 12}]',)], "v string")
     (rec,) = df.select(decode_records(F.col("v").cast("binary"), TRADE_RECORD).alias("r")).first().r
     assert (rec.ticker, rec.time) == ("1.0E7", "12")
+
+
+bar_records = st.dictionaries(
+    st.sampled_from(["time", "open", "high", "close", "volume", "ticker", "companyType", "Open"]),
+    field_values,
+    max_size=7,
+).map(lambda d: {k: v for k, v in d.items() if not (k in {"time", "ticker", "companyType"} and isinstance(v, float))})
+bar_payloads = st.one_of(
+    st.lists(st.one_of(bar_records, st.none()), max_size=4).map(json.dumps),
+    bar_records.map(json.dumps),
+    st.sampled_from(["", "[1]", "{}", "[{}]", "[null]"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(st.one_of(st.none(), bar_payloads), min_size=1, max_size=30))
+def test_bar_decoding_matches_the_plain_rules(spark, batch):
+    from pyspark.sql import functions as F
+
+    from tests.plain_decoder import decode
+    from tickvault.functions.codec import decode_records
+    from tickvault.schemas import BAR_RECORD
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, v string")
+    got = {
+        r.i: None if r.records is None else [tuple(x) for x in r.records]
+        for r in df.select("i", decode_records(F.col("v").cast("binary"), BAR_RECORD).alias("records")).collect()
+    }
+    for i, payload in enumerate(batch):
+        want = decode(None if payload is None else payload.encode(), BAR_RECORD)
+        assert got[i] == want, (payload, got[i], want)
