@@ -17,6 +17,9 @@ Layout:
 * ``sinks``      archive, index, keyed-store, message and serving-table writers
 * ``plans``      batch jobs that chain operators and sinks
 * ``streaming``  ingest and live-aggregation streaming jobs
+
+``python -m tickvault`` runs reports, the weekly publish and archive
+compaction from the command line.
 """
 
 __version__ = "0.1.0"
