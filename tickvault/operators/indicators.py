@@ -177,7 +177,6 @@ def extended_metrics(bars: DataFrame) -> DataFrame:
     valid time) sorts last in the window and only feeds the metrics sums.
     """
     days = _daily_indicator_rows(daily_summary(bars)).withColumn("ret", daily_return())
-    last_day = F.struct("ma_14", "ma_30", "rsi")
     per_key = days.groupBy(*KEY).agg(
         F.sum("volume").alias("total_volume"),
         F.max("high").cast("double").alias("max_high"),
@@ -189,17 +188,19 @@ def extended_metrics(bars: DataFrame) -> DataFrame:
         F.sum("pv").alias("pv"),
         F.sum("pv_volume").alias("pv_volume"),
         F.stddev_samp(F.when(F.col("day").isNotNull(), F.col("ret"))).alias("volatility"),
-        F.max_by(last_day, "day").alias("last_day"),
+        F.max_by("ma_14", "day").alias("last_ma_14"),
+        F.max_by("ma_30", "day").alias("last_ma_30"),
+        F.max_by("rsi", "day").alias("last_rsi"),
     )
     row = per_key.select(
         *METRIC_COLUMNS[:9],
         price_range_percent().alias("price_range_percent"),
         growth().alias("growth"),
-        F.col("last_day.rsi").alias("rsi"),
+        F.col("last_rsi").alias("rsi"),
         _vwap_of().alias("vwap"),
         "volatility",
-        F.col("last_day.ma_14").alias("ma_14"),
-        F.col("last_day.ma_30").alias("ma_30"),
+        F.col("last_ma_14").alias("ma_14"),
+        F.col("last_ma_30").alias("ma_30"),
     )
     return row.select(*EXTENDED_COLUMNS)
 

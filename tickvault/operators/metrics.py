@@ -45,21 +45,48 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def earliest(value: str, ts: str = "ts") -> Column:
+_VALUE_SPAN = 10**20
+_LONG_SHIFT = 2**63
+
+
+def _tie_key(value: str, ts: str, prefer_large: bool, integral: bool) -> Column:
+    """Ordering of (time, value) with non-null values ahead of nulls.
+
+    For integer values it is one ``DECIMAL(38,0)``: microseconds since the
+    epoch times 10^20 plus the value shifted to be non-negative (nulls at
+    the far end). A fixed-width key keeps the aggregate hash-based; a struct
+    key would force sort-based aggregation. Other value types fall back to a
+    struct key.
+    """
+    time = F.col(ts)
+    if not integral:
+        flag = F.col(value).isNotNull() if prefer_large else F.col(value).isNull()
+        return F.when(time.isNotNull(), F.struct(time, flag, F.col(value)))
+    days = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("decimal(38,0)")
+    clock = F.hour(time) * 3600 + F.minute(time) * 60
+    seconds = F.extract(F.lit("SECOND"), time).cast("decimal(38,6)")
+    micros = ((days * 86400 + clock) * 1_000_000 + seconds * 1_000_000).cast("decimal(38,0)")
+    def exact(n: int) -> Column:
+        return F.lit(str(n)).cast("decimal(38,0)")
+
+    shifted = F.col(value).cast("decimal(38,0)") + exact(_LONG_SHIFT + (1 if prefer_large else 0))
+    code = F.coalesce(shifted, exact(0 if prefer_large else _VALUE_SPAN - 1))
+    return F.when(time.isNotNull(), micros * exact(_VALUE_SPAN) + code)
+
+
+def earliest(value: str, ts: str = "ts", integral: bool = True) -> Column:
     """``value`` of a row at the earliest non-null ``ts``.
 
     Rows tied at that time resolve to the smallest non-null value, so the
     result never depends on row order or partitioning.
     """
-    order = F.when(F.col(ts).isNotNull(), F.struct(F.col(ts), F.col(value).isNull(), F.col(value)))
-    return F.min_by(value, order)
+    return F.min_by(value, _tie_key(value, ts, prefer_large=False, integral=integral))
 
 
-def latest(value: str, ts: str = "ts") -> Column:
+def latest(value: str, ts: str = "ts", integral: bool = True) -> Column:
     """``value`` of a row at the latest non-null ``ts``; ties go to the largest
     non-null value."""
-    order = F.when(F.col(ts).isNotNull(), F.struct(F.col(ts), F.col(value).isNotNull(), F.col(value)))
-    return F.max_by(value, order)
+    return F.max_by(value, _tie_key(value, ts, prefer_large=True, integral=integral))
 
 
 def extremes_aggs() -> list[Column]:

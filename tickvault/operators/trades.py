@@ -48,10 +48,10 @@ def latest_ticks(trades: DataFrame, n: int = 100) -> DataFrame:
 
 def minute_aggs() -> list[Column]:
     return [
-        earliest("averagePrice").alias("open"),
+        earliest("averagePrice", integral=False).alias("open"),
         F.max("averagePrice").alias("high"),
         F.min("averagePrice").alias("low"),
-        latest("averagePrice").alias("close"),
+        latest("averagePrice", integral=False).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ]
