@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.percent import growth, price_range_percent
-from tickvault.functions.timefmt import parse_wire_time, week_monday
+from tickvault.functions.timefmt import epoch_seconds, parse_wire_time, week_monday
 from tickvault.operators.joins import join_dimension
 from tickvault.schemas import KEY, METRIC_COLUMNS
 
@@ -45,33 +45,32 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-_VALUE_SPAN = 10**20
-_LONG_SHIFT = 2**63
+# Tie keys pack a whole-second time and a value code into one 64-bit integer:
+# seconds since 1970 times 2^30, plus the value shifted into [0, 2^30).
+_CODE_BITS = 30
+_CODE_HALF = 2 ** (_CODE_BITS - 1)
 
 
 def _tie_key(value: str, ts: str, prefer_large: bool, integral: bool) -> Column:
     """Ordering of (time, value) with non-null values ahead of nulls.
 
-    For integer values it is one ``DECIMAL(38,0)``: microseconds since the
-    epoch times 10^20 plus the value shifted to be non-negative (nulls at
-    the far end). A fixed-width key keeps the aggregate hash-based; a struct
-    key would force sort-based aggregation. Other value types fall back to a
-    struct key.
+    For integer values it is one 64-bit integer: whole seconds since the
+    epoch (wire times have no fraction) times 2^30 plus the value shifted
+    into 30 bits, nulls at the far end; values beyond +-2^29 saturate, so
+    only ties between such extreme values stay unordered. A fixed-width key
+    keeps the aggregate hash-based and codegen-friendly; a struct key would
+    force sort-based aggregation. Other value types use a struct key.
     """
     time = F.col(ts)
     if not integral:
         flag = F.col(value).isNotNull() if prefer_large else F.col(value).isNull()
         return F.when(time.isNotNull(), F.struct(time, flag, F.col(value)))
-    days = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("decimal(38,0)")
-    clock = F.hour(time) * 3600 + F.minute(time) * 60
-    seconds = F.extract(F.lit("SECOND"), time).cast("decimal(38,6)")
-    micros = ((days * 86400 + clock) * 1_000_000 + seconds * 1_000_000).cast("decimal(38,0)")
-    def exact(n: int) -> Column:
-        return F.lit(str(n)).cast("decimal(38,0)")
-
-    shifted = F.col(value).cast("decimal(38,0)") + exact(_LONG_SHIFT + (1 if prefer_large else 0))
-    code = F.coalesce(shifted, exact(0 if prefer_large else _VALUE_SPAN - 1))
-    return F.when(time.isNotNull(), micros * exact(_VALUE_SPAN) + code)
+    clamped = F.when(
+        F.col(value).isNotNull(),
+        F.least(F.greatest(F.col(value), F.lit(-_CODE_HALF + 1)), F.lit(_CODE_HALF - 2)),
+    )
+    code = F.coalesce(clamped + _CODE_HALF, F.lit(0 if prefer_large else 2 * _CODE_HALF - 1))
+    return F.when(time.isNotNull(), epoch_seconds(time) * (2 * _CODE_HALF) + code)
 
 
 def earliest(value: str, ts: str = "ts", integral: bool = True) -> Column:

@@ -18,13 +18,16 @@ _TS = (
 
 
 def _earliest(value: str, ts: str = "ts") -> str:
-    """Value at the earliest time; ties to the smallest non-null value."""
-    return f"arg_min_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NULL, {value}) END)"
+    """Value at the earliest time; ties to the smallest non-null value
+    (values beyond +-2^29 compare as equal to the bound, as in the Spark key)."""
+    code = f"least(greatest({value}, -536870911), 536870910)"
+    return f"arg_min_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NULL, {code}) END)"
 
 
 def _latest(value: str, ts: str = "ts") -> str:
     """Value at the latest time; ties to the largest non-null value."""
-    return f"arg_max_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NOT NULL, {value}) END)"
+    code = f"least(greatest({value}, -536870911), 536870910)"
+    return f"arg_max_null({value}, CASE WHEN {ts} IS NOT NULL THEN ({ts}, {value} IS NOT NULL, {code}) END)"
 
 
 def _pct(numerator: str, denominator: str) -> str:
