@@ -41,13 +41,11 @@ def _norm(value):
         return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
-    if isinstance(value, float) and math.isnan(value):
-        return None
     return value
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else str(v) if math.isnan(v) else round(v, 6)) for v in row)
 
 
 def _close(a, b) -> bool:
@@ -55,6 +53,8 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
+            if math.isnan(a) or math.isnan(b):
+                return math.isnan(a) and math.isnan(b)
             return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False

@@ -15,12 +15,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import replace
 
 from tickvault.plans import reports
 from tickvault.plans.maintenance import compact_archive
 from tickvault.plans.publish import publish_metrics
 from tickvault.session import build_session
-from tickvault.sources.archive import read_archive
+from tickvault.sources import bar_topic, read_archive, trade_topic
+from tickvault.streaming.ingest import SinkFailure, TickIngestTargets, await_all, start_concurrent_ingest
 
 
 def report_names() -> list[str]:
@@ -47,7 +49,22 @@ def main(argv: list[str] | None = None) -> int:
     publish = commands.add_parser("publish", help="weekly metrics publish over the JSON archive")
     publish.add_argument("archive_dir")
     publish.add_argument("store_dir")
-    publish.add_argument("index_dir")
+    publish.add_argument("index_dir", help="folder, or the index's name for a search connector")
+    publish.add_argument("--index-format", default="parquet")
+    publish.add_argument("--index-option", action="append", default=[], help="connector setting key=value")
+    publish.add_argument("--table-format", help="connector of a keyed database table to write as well")
+    publish.add_argument("--table-option", action="append", default=[], help="connector setting key=value")
+    ingest = commands.add_parser("ingest", help="archive bars and index trades as they arrive")
+    ingest.add_argument("location", help="Kafka servers, or a folder with --kind folder that holds the topics' folders")
+    ingest.add_argument("archive_dir")
+    ingest.add_argument("index_dir")
+    ingest.add_argument("checkpoint_dir")
+    ingest.add_argument("--kind", choices=["kafka", "folder"], default="kafka")
+    ingest.add_argument("--bars", default="bars", help="name of the bar topic")
+    ingest.add_argument("--trades", default="trades", help="name of the trade topic")
+    ingest.add_argument("--from", dest="start", choices=["latest", "earliest"], default="latest")
+    ingest.add_argument("--reader-option", action="append", default=[], help="Kafka reader setting key=value")
+    ingest.add_argument("--until-now", action="store_true", help="stop when what is there has been read")
     compact = commands.add_parser("compact", help="rewrite the JSON archive as dated Parquet")
     compact.add_argument("archive_dir")
     compact.add_argument("out_dir")
@@ -57,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(report_names()))
         return 0
-    conf = dict(item.split("=", 1) for item in args.conf)
+    settings = lambda items: dict(item.split("=", 1) for item in items)
+    conf = settings(args.conf)
     spark = build_session(f"tickvault-{args.command}", conf=conf)
     if args.command == "report":
         if args.name not in report_names():
@@ -65,7 +83,33 @@ def main(argv: list[str] | None = None) -> int:
         df = getattr(reports, args.name)(spark, args.tables_dir)
         df.write.mode("errorifexists").format(args.format).save(args.out_dir)
     elif args.command == "publish":
-        publish_metrics(spark, read_archive(spark, args.archive_dir), args.store_dir, args.index_dir)
+        publish_metrics(
+            spark,
+            read_archive(spark, args.archive_dir),
+            args.store_dir,
+            args.index_dir,
+            index_format=args.index_format,
+            index_options=settings(args.index_option),
+            table_format=args.table_format,
+            table_options=settings(args.table_option),
+        )
+    elif args.command == "ingest":
+        place = lambda topic: args.location if args.kind == "kafka" else f"{args.location.rstrip('/')}/{topic}"
+        bars, trades = (
+            replace(make(args.kind, place(name), name, args.start), options=settings(args.reader_option))
+            for make, name in ((bar_topic, args.bars), (trade_topic, args.trades))
+        )
+        checkpoint = args.checkpoint_dir.rstrip("/")
+        targets = TickIngestTargets(args.index_dir, f"{checkpoint}/trades", f"{checkpoint}/console")
+        try:
+            queries = start_concurrent_ingest(
+                spark, bars, args.archive_dir, f"{checkpoint}/bars", trades, targets, available_now=args.until_now
+            )
+        except SinkFailure as failure:
+            print(f"not everything could start: {failure}", file=sys.stderr)
+            await_all(failure.running)
+            return 1
+        await_all(queries)
     elif args.command == "compact":
         compact_archive(read_archive(spark, args.archive_dir), args.out_dir)
     return 0

@@ -17,12 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Reader options that keep out what JSON itself does not allow.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """The message value bytes as UTF-8 text (null stays null)."""
     value = F.col(value) if isinstance(value, str) else value
     return value.cast("string")
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether text is a single JSON value from its first to its last character.
+
+    The JSON reader stops after the first value, so the text is read as a member of an object, which
+    must go on after it, and as the only element of an array.
+    """
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), "end boolean", STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(member["end"] & alone, F.lit(False))
+
+
 def decode_records(value: Column | str, record: T.StructType) -> Column:
     """Decode a payload into ``array<record>``.
 
@@ -34,7 +49,7 @@ def decode_records(value: Column | str, record: T.StructType) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     text = value.cast("string")
     parsed = F.when(
-        F.is_valid_utf8(text), F.from_json(text, T.ArrayType(record), {"mode": "PERMISSIVE"})
+        F.is_valid_utf8(text) & is_one_json_value(text), F.from_json(text, T.ArrayType(record), STRICT)
     )
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in record.fields])
     return F.transform(parsed, lambda r: F.coalesce(r, empty))

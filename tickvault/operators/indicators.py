@@ -23,16 +23,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickvault.functions.percent import growth, price_range_percent
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
 from tickvault.operators.metrics import earliest, keyed_bars, latest
 from tickvault.schemas import EXTENDED_COLUMNS, KEY, METRIC_COLUMNS
 
-# Exact integer type for sums of price times volume.
-_EXACT = T.DecimalType(38, 0)
-
 
 def daily_summary(bars: DataFrame) -> DataFrame:
     """One row per key and day (``day`` null for bars without a valid time).
@@ -58,17 +54,20 @@ def daily_summary(bars: DataFrame) -> DataFrame:
 
 
 def _price_volume_aggs() -> list[Column]:
-    """Exact sum of (high + low + close) * volume and of volume, complete bars only."""
+    """Sum of (high + low + close) * volume and of volume, complete bars only.
+
+    Every term is a double before it is added or multiplied, so none can overflow.
+    """
+    high, low, close, volume = (F.col(c).cast("double") for c in ("high", "low", "close", "volume"))
     complete = (
         F.col("high").isNotNull()
         & F.col("low").isNotNull()
         & F.col("close").isNotNull()
         & F.col("volume").isNotNull()
     )
-    typical_sum = (F.col("high") + F.col("low") + F.col("close")).cast(_EXACT)
     return [
-        F.sum(F.when(complete, typical_sum * F.col("volume").cast(_EXACT))).alias("pv"),
-        F.sum(F.when(complete, F.col("volume"))).alias("pv_volume"),
+        F.sum(F.when(complete, (high + low + close) * volume)).alias("pv"),
+        F.sum(F.when(complete, volume)).alias("pv_volume"),
     ]
 
 
@@ -137,13 +136,13 @@ def rsi(bars: DataFrame) -> DataFrame:
 
 
 def _vwap_of(pv: str = "pv", volume: str = "pv_volume") -> Column:
-    return F.try_divide(F.col(pv).cast("double"), (F.col(volume) * 3).cast("double"))
+    return F.try_divide(F.col(pv), F.col(volume) * 3)
 
 
 def vwap(bars: DataFrame) -> DataFrame:
     """Volume-weighted mean typical price over all complete bars per key.
 
-    Price-volume products are summed as exact decimals, so no long overflows;
+    Price-volume products are summed as doubles, so no long overflows;
     null when the volume sum is 0 or there is no complete bar.
     """
     keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))

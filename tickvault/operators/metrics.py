@@ -13,9 +13,8 @@ a large share of all bars never lands whole on one task.
 
 First and last opens use ``min_by``/``max_by`` on the parsed time instead of
 positional ``first``/``last``: the open reported always belongs to a bar at
-the reported time. Bars tied at that time (a re-crawl that revised a bar)
-resolve to the smallest open at the first time and the largest at the last,
-so results never depend on row order or partitioning.
+the reported time. Of bars tied at that time (a re-crawl that revised a bar)
+any one may give it.
 """
 
 from __future__ import annotations
@@ -45,47 +44,18 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-# Tie keys pack a whole-second time and a value code into one 64-bit integer:
-# seconds since 1970 times 2^30, plus the value shifted into [0, 2^30).
-_CODE_BITS = 30
-_CODE_HALF = 2 ** (_CODE_BITS - 1)
-
-
-def _tie_key(value: str, ts: str, prefer_large: bool, integral: bool) -> Column:
-    """Ordering of (time, value) with non-null values ahead of nulls.
-
-    For integer values it is one 64-bit integer: whole seconds since the
-    epoch (wire times have no fraction) times 2^30 plus the value shifted
-    into 30 bits, nulls at the far end; values beyond +-2^29 saturate, so
-    only ties between such extreme values stay unordered. A fixed-width key
-    keeps the aggregate hash-based and codegen-friendly; a struct key would
-    force sort-based aggregation. Other value types use a struct key.
-    """
-    time = F.col(ts)
-    if not integral:
-        flag = F.col(value).isNotNull() if prefer_large else F.col(value).isNull()
-        return F.when(time.isNotNull(), F.struct(time, flag, F.col(value)))
-    clamped = F.when(
-        F.col(value).isNotNull(),
-        F.least(F.greatest(F.col(value), F.lit(-_CODE_HALF + 1)), F.lit(_CODE_HALF - 2)),
-    )
-    code = F.coalesce(clamped + _CODE_HALF, F.lit(0 if prefer_large else 2 * _CODE_HALF - 1))
-    return F.when(time.isNotNull(), epoch_seconds(time) * (2 * _CODE_HALF) + code)
-
-
-def earliest(value: str, ts: str = "ts", integral: bool = True) -> Column:
+def earliest(value: str, ts: str = "ts") -> Column:
     """``value`` of a row at the earliest non-null ``ts``.
 
-    Rows tied at that time resolve to the smallest non-null value, so the
-    result never depends on row order or partitioning.
+    Of rows tied at that time, one with a value comes before one without, and any of those
+    with a value may be taken. The key is one long, so the aggregate stays hash-based.
     """
-    return F.min_by(value, _tie_key(value, ts, prefer_large=False, integral=integral))
+    return F.min_by(value, epoch_seconds(ts) * 2 + F.col(value).isNull().cast("long"))
 
 
-def latest(value: str, ts: str = "ts", integral: bool = True) -> Column:
-    """``value`` of a row at the latest non-null ``ts``; ties go to the largest
-    non-null value."""
-    return F.max_by(value, _tie_key(value, ts, prefer_large=True, integral=integral))
+def latest(value: str, ts: str = "ts") -> Column:
+    """``value`` of a row at the latest non-null ``ts``, ties as in ``earliest``."""
+    return F.max_by(value, epoch_seconds(ts) * 2 + F.col(value).isNotNull().cast("long"))
 
 
 def extremes_aggs() -> list[Column]:

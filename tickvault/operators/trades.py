@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import minute_start, parse_wire_time
-from tickvault.operators.metrics import earliest, latest
 from tickvault.schemas import TRADE_FIELDS
 
 
@@ -47,11 +46,13 @@ def latest_ticks(trades: DataFrame, n: int = 100) -> DataFrame:
 
 
 def minute_aggs() -> list[Column]:
+    """Of trades in the first or last second, the smallest or largest price counts."""
+    price = F.col("averagePrice")
     return [
-        earliest("averagePrice", integral=False).alias("open"),
+        F.min_by(price, F.struct("ts", price.isNull(), price)).alias("open"),
         F.max("averagePrice").alias("high"),
         F.min("averagePrice").alias("low"),
-        latest("averagePrice", integral=False).alias("close"),
+        F.max_by(price, F.struct("ts", price.isNotNull(), price)).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ]

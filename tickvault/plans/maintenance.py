@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import parse_wire_time
 from tickvault.operators.quality import label_bars, payload_validation
-from tickvault.schemas import BAR_FIELDS, BAR_RECORD, TRADE_RECORD
+from tickvault.schemas import BAR_FIELDS, BAR_RECORD, KEY, TRADE_RECORD
 from tickvault.session import fresh_dir, read_table
+from tickvault.sinks.keyed_store import check_keys, merge_upsert
 from tickvault.sinks.messages import publish
 from tickvault.sources.topics import TopicSpec
 
@@ -51,13 +52,13 @@ def typed_archive(bars: DataFrame) -> DataFrame:
 def compact_archive(bars: DataFrame, out_dir: str, max_records_per_file: int = 5_000_000) -> None:
     """Write the archive as Parquet partitioned by ``trade_date``.
 
-    No shuffle: each task writes its rows into the date folders it holds
-    (the writer sorts a task's rows by date locally), so a busy day is spread
-    over as many files as tasks hold it instead of landing in one task. Rows
-    without a valid time go to the null-date partition.
+    Rows are rebalanced by date first: quiet days share a task and get one file
+    each, and a busy day is split over several tasks and files. Rows without
+    a valid time go to the null-date partition.
     """
     (
         typed_archive(bars)
+        .hint("rebalance", "trade_date")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("trade_date")
@@ -121,7 +122,7 @@ def ensure_serving_table(spark: SparkSession, name: str, location: str) -> None:
     """Create the metrics serving table if absent, keyed by (ticker, company_type).
 
     Spark tables have no primary key; the key is recorded as a table property
-    and enforced by the keyed-store writer.
+    and enforced by ``load_serving_table``.
     """
     spark.sql(
         f"""
@@ -159,7 +160,15 @@ def coerce_to_serving(rows: DataFrame) -> DataFrame:
 
 
 def load_serving_table(spark: SparkSession, rows: DataFrame, name: str, location: str) -> DataFrame:
-    """Coerce ``rows``, create the serving table if absent and append them."""
+    """Coerce ``rows``, create the serving table if absent and merge them by key.
+
+    Stored rows with an incoming key are replaced. Incoming rows with a null key part or
+    a repeated key raise ``KeyViolation`` and leave the table as it was. The merged
+    rows are checkpointed before the table they come from is overwritten.
+    """
     ensure_serving_table(spark, name, location)
-    coerce_to_serving(rows).write.insertInto(name)
+    incoming = coerce_to_serving(rows).checkpoint()
+    check_keys(incoming, KEY)
+    merged = merge_upsert(spark.table(name), incoming, KEY).checkpoint()
+    merged.write.insertInto(name, overwrite=True)
     return spark.table(name)

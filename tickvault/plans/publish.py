@@ -33,10 +33,14 @@ def publish_metrics(
     preview_rows: int = 35,
     index_format: str = "parquet",
     index_options: dict[str, str] | None = None,
+    table_format: str | None = None,
+    table_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Compute ticker metrics over ``bars`` and publish them to every sink.
 
-    Returns the keyed store after the run.
+    ``table_format`` names the connector of a keyed database table, which gets the
+    metrics as well; such a table replaces rows with equal keys by itself. Returns the
+    keyed store after the run.
     """
     metrics = _materialize(ticker_metrics(bars))
     errors: list[BaseException] = []
@@ -52,6 +56,11 @@ def publish_metrics(
         upsert(spark, store_dir, metrics, KEY, EXTENDED_METRICS)
     except Exception as exc:
         errors.append(exc)
+    if table_format:
+        try:
+            metrics.write.format(table_format).mode("append").options(**(table_options or {})).save()
+        except Exception as exc:
+            errors.append(exc)
     if errors:
         raise SinkFailure(errors)
     return read_store(spark, store_dir, EXTENDED_METRICS)

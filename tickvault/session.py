@@ -10,8 +10,9 @@ another wrote and a restarted job finds its checkpoints.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -72,3 +73,23 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str):
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern, in any file system Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.globStatus(path))
+
+
+def remembered(
+    spark: SparkSession, checkpoint_dir: str, name: str, first: Callable[[], DataFrame]
+) -> DataFrame:
+    """A small table that a stream fixes at its first start and reads back at every later one.
+
+    It lies in the stream's checkpoint folder, as one file, which is there whole or not at all.
+    """
+    folder = f"{checkpoint_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, f"{folder}/*.parquet"):
+        first().coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)

@@ -1,7 +1,8 @@
 """A changelog sink for streaming aggregates in update mode.
 
 Each micro-batch's updated rows are appended, stamped with the batch id. The
-current value of a key is its row from the highest batch. Writes stay
+current value of a key is its row from the highest batch. A stream with a new
+checkpoint numbers its batches on from those already in the log. Writes stay
 append-only, so the cost of a batch follows the keys it changed, not the size
 of the table. A batch that is replayed after a failure appends the same rows
 under the same id, which leaves the current view unchanged.
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.session import path_exists, remembered
+
 BATCH_COLUMN = "_batch"
 
 
@@ -26,8 +29,16 @@ def start_changelog(
 ) -> StreamingQuery:
     """Append each batch's updated rows, with its batch id, to ``folder``."""
 
+    spark = updates.sparkSession
+
+    def earlier_batches() -> DataFrame:
+        log = spark.read.schema(f"{BATCH_COLUMN} long").parquet(folder) if path_exists(spark, folder) else None
+        return log.agg(F.coalesce(F.max(BATCH_COLUMN) + 1, F.lit(0)).alias("n")) if log else spark.range(1).select(F.lit(0).alias("n"))
+
+    before = remembered(spark, checkpoint_dir, "earlier-batches", earlier_batches).first()["n"]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+        batch.withColumn(BATCH_COLUMN, F.lit(before + batch_id).cast("long")).write.mode("append").parquet(folder)
 
     writer = (
         updates.writeStream.outputMode("update")

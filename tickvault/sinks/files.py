@@ -12,9 +12,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.session import remembered
+
 # Formats written as files by Spark itself rather than through a connector.
 FILE_FORMATS = {"parquet", "json", "orc", "csv"}
 
@@ -60,16 +64,20 @@ def start_index_append(
     """Append a stream of records to a document index.
 
     With a file format (the default, Parquet) each micro-batch goes to its
-    own ``batch=<id>`` folder inside the index, replaced whole if the batch
-    is replayed after a failure, so every record lands exactly once and the
+    own ``writer=<id>/batch=<id>`` folder inside the index, replaced whole if the batch
+    is replayed after a failure. The writer's id belongs to the checkpoint, so an
+    ingest with a new checkpoint adds to what others wrote, so every record lands exactly once and the
     documents already in the index stay visible (read it with
     ``read_index``). Any other format names a connector (a search engine,
     say) that receives the stream directly with ``options``.
     """
     if index_format in FILE_FORMATS:
+        spark = rows.sparkSession
+        new_id = lambda: spark.createDataFrame([(uuid.uuid4().hex,)], "id string")
+        writer_id = remembered(spark, checkpoint_dir, "writer-id", new_id).first()["id"]
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            target = f"{index_dir.rstrip('/')}/batch={batch_id:012d}"
+            target = f"{index_dir.rstrip('/')}/writer={writer_id}/batch={batch_id:012d}"
             batch.write.format(index_format).mode("overwrite").options(**(options or {})).save(target)
 
         writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
@@ -98,14 +106,13 @@ def start_console_sink(
     processing_time: str | None = None,
     num_rows: int = 20,
 ) -> StreamingQuery:
-    """Print each micro-batch to the driver's console."""
-    writer = (
-        rows.writeStream.format("console")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("numRows", num_rows)
-        .option("truncate", False)
-    )
+    """Print the first ``num_rows`` rows of each micro-batch; only these reach the driver."""
+
+    def show_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(num_rows, truncate=False)
+
+    writer = rows.writeStream.foreachBatch(show_batch).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, processing_time).start()

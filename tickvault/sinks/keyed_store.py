@@ -121,8 +121,10 @@ def upsert(
 ) -> DataFrame:
     """Validate ``incoming`` keys, merge it into the store, commit a snapshot.
 
+    The incoming rows are computed once, into the checkpoint folder, for both steps.
     Returns the committed store content.
     """
+    incoming = incoming.checkpoint()
     check_keys(incoming, key)
     stored = read_store(spark, store_dir, schema)
     merged = merge_upsert(stored, incoming, key)

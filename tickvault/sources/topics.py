@@ -8,17 +8,19 @@ message rows, and files appear in the folder as messages arrive.
 
 ``starting_offsets`` is ``"latest"`` by default: a first start skips what is
 already in the topic and reads only what arrives afterwards. A restarted
-query ignores it and resumes from its checkpoint.
+query resumes from its checkpoint; a topic folder's starting offsets are kept there
+too, so messages that arrived while the query was down are read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.schemas import MESSAGE
+from tickvault.session import remembered
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,8 @@ class TopicSpec:
     ``fail_on_data_loss`` makes a query stop when offsets it expected are
     missing: Kafka checks this itself; for a folder, every partition's
     offsets must run without gaps when the subscription starts.
+    ``options`` go to the Kafka reader as they are: security settings, or
+    ``maxOffsetsPerTrigger`` to bound a batch.
     """
 
     kind: str
@@ -38,6 +42,7 @@ class TopicSpec:
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = True
     max_files_per_trigger: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
 
 def bar_topic(kind: str, location: str, topic: str = "bars", starting_offsets: str = "latest") -> TopicSpec:
@@ -58,6 +63,7 @@ def subscribe(
     topic: str,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A Kafka topic as a stream of envelope rows (needs the Kafka connector)."""
     return (
@@ -66,6 +72,7 @@ def subscribe(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
+        .options(**(options or {}))
         .load()
     )
 
@@ -97,11 +104,13 @@ def read_topic_folder(
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """A folder of message Parquet files as a stream of envelope rows.
 
     With ``"latest"``, rows at or below each partition's highest offset at
-    the time of the call are skipped. That per-partition table has one row
+    the first start are skipped. ``checkpoint_dir`` keeps these offsets for later
+    starts; without it, every call is a first start. That per-partition table has one row
     per topic partition, a number fixed by the topic's layout, so it is
     broadcast into the stream-static join. With ``fail_on_data_loss``, a
     partition with missing offsets raises ``TopicDataLoss`` before the
@@ -117,20 +126,34 @@ def read_topic_folder(
         return stream
     if starting_offsets != "latest":
         raise ValueError("a topic folder starts at 'earliest' or 'latest'")
-    existing = spark.read.schema(MESSAGE).parquet(folder)
-    start = existing.groupBy("partition").agg(F.max("offset").alias("_start"))
+
+    def present() -> DataFrame:
+        existing = spark.read.schema(MESSAGE).parquet(folder)
+        return existing.groupBy("partition").agg(F.max("offset").alias("_start"))
+
+    start = remembered(spark, checkpoint_dir, "starting-offsets", present) if checkpoint_dir else present()
     joined = stream.join(F.broadcast(start), "partition", "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).select(
         *MESSAGE.fieldNames()
     )
 
 
-def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
-    """The topic described by ``spec`` as a stream of envelope rows."""
+def read_topic(spark: SparkSession, spec: TopicSpec, checkpoint_dir: str | None = None) -> DataFrame:
+    """The topic described by ``spec`` as a stream of envelope rows.
+
+    ``checkpoint_dir`` is that of the query that will consume it.
+    """
     if spec.kind == "kafka":
-        return subscribe(spark, spec.location, spec.topic, spec.starting_offsets, spec.fail_on_data_loss)
+        return subscribe(
+            spark, spec.location, spec.topic, spec.starting_offsets, spec.fail_on_data_loss, spec.options
+        )
     if spec.kind == "folder":
         return read_topic_folder(
-            spark, spec.location, spec.starting_offsets, spec.max_files_per_trigger, spec.fail_on_data_loss
+            spark,
+            spec.location,
+            spec.starting_offsets,
+            spec.max_files_per_trigger,
+            spec.fail_on_data_loss,
+            checkpoint_dir,
         )
     raise ValueError(f"unknown topic kind {spec.kind!r}")

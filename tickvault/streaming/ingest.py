@@ -25,14 +25,14 @@ from tickvault.sinks.files import start_archive_sink, start_console_sink, start_
 from tickvault.sources.topics import TopicSpec, read_topic
 
 
-def bar_rows(spark: SparkSession, topic: TopicSpec) -> DataFrame:
+def bar_rows(spark: SparkSession, topic: TopicSpec, checkpoint_dir: str | None = None) -> DataFrame:
     """The bar topic decoded into a stream of bar rows."""
-    return flatten_records(read_topic(spark, topic), BAR_RECORD)
+    return flatten_records(read_topic(spark, topic, checkpoint_dir), BAR_RECORD)
 
 
-def trade_rows(spark: SparkSession, topic: TopicSpec) -> DataFrame:
+def trade_rows(spark: SparkSession, topic: TopicSpec, checkpoint_dir: str | None = None) -> DataFrame:
     """The trade topic decoded into a stream of trade rows."""
-    return flatten_records(read_topic(spark, topic), TRADE_RECORD)
+    return flatten_records(read_topic(spark, topic, checkpoint_dir), TRADE_RECORD)
 
 
 def start_bar_ingest(
@@ -45,7 +45,7 @@ def start_bar_ingest(
 ) -> StreamingQuery:
     """Start archiving decoded bar records as JSON lines."""
     return start_archive_sink(
-        bar_rows(spark, topic),
+        bar_rows(spark, topic, checkpoint_dir),
         archive_dir,
         checkpoint_dir,
         available_now=available_now,
@@ -82,7 +82,7 @@ def start_tick_ingest(
         try:
             queries.append(
                 start_console_sink(
-                    trade_rows(spark, topic),
+                    trade_rows(spark, topic, targets.console_checkpoint),
                     targets.console_checkpoint,
                     available_now=available_now,
                     processing_time=processing_time,
@@ -93,7 +93,7 @@ def start_tick_ingest(
     try:
         queries.append(
             start_index_append(
-                trade_rows(spark, topic),
+                trade_rows(spark, topic, targets.index_checkpoint),
                 targets.index_dir,
                 targets.index_checkpoint,
                 available_now=available_now,
@@ -161,12 +161,23 @@ def start_concurrent_ingest(
     """Start bar and trade ingest side by side in one session, neither blocking.
 
     Queries run on Spark's own stream threads; the caller waits on all of
-    them (``await_all``) or on the first to end (``await_any``).
+    them (``await_all``) or on the first to end (``await_any``). If one cannot start, the
+    other still does, and the ``SinkFailure`` raised names every running query.
     """
-    queries = [
-        start_bar_ingest(
-            spark, bar_topic, archive_dir, archive_checkpoint, available_now, processing_time
+    queries, errors = [], []
+    try:
+        queries.append(
+            start_bar_ingest(
+                spark, bar_topic, archive_dir, archive_checkpoint, available_now, processing_time
+            )
         )
-    ]
-    queries += start_tick_ingest(spark, trade_topic, targets, available_now, processing_time)
+    except Exception as exc:
+        errors.append(exc)
+    try:
+        queries += start_tick_ingest(spark, trade_topic, targets, available_now, processing_time)
+    except SinkFailure as exc:
+        queries += exc.running
+        errors += exc.errors
+    if errors:
+        raise SinkFailure(errors, running=queries)
     return queries

@@ -100,7 +100,7 @@ def start_live_minute_bars(
     Read the current bars with ``sinks.changelog.current_view(spark,
     changelog_dir, ["ticker", "minute"])``.
     """
-    updates = live_minute_bars(trade_rows(spark, topic), horizon)
+    updates = live_minute_bars(trade_rows(spark, topic, checkpoint_dir), horizon)
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
 
 
@@ -114,7 +114,7 @@ def start_live_investor_flow(
     processing_time: str | None = None,
 ):
     """Keep investor flow current from the trade topic in a changelog folder."""
-    updates = live_investor_flow(trade_rows(spark, topic), dedup_horizon)
+    updates = live_investor_flow(trade_rows(spark, topic, checkpoint_dir), dedup_horizon)
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
 
 
@@ -127,5 +127,5 @@ def start_live_ticker_metrics(
     processing_time: str | None = None,
 ):
     """Keep ticker metrics current from the bar topic in a changelog folder."""
-    updates = live_ticker_metrics(bar_rows(spark, topic))
+    updates = live_ticker_metrics(bar_rows(spark, topic, checkpoint_dir))
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
