@@ -21,8 +21,10 @@ from tickvault.session import read_table
 
 UNDETERMINED = "und"
 #: Bounds of the training sample: documents of a language, and windows of a document.
-DOCUMENTS_PER_LANGUAGE = 500
+DOCUMENTS_PER_LANGUAGE = 512
 WINDOWS_PER_DOCUMENT = 4
+#: Parts in which a language's documents are drawn, so that a frequent one isn't gathered in one task.
+SAMPLE_PARTS = 64
 
 WINDOW_BYTES = 256
 BYTE_VECTOR = 8
@@ -129,16 +131,17 @@ def train(windows: np.ndarray, names: list[str], epochs: int = 6, rate: float =
 def fit(labelled: DataFrame) -> ByteNetwork | None:
     """Train on a bounded sample of documents with ``doc_id``, ``text`` and ``lang``.
 
-    At most ``DOCUMENTS_PER_LANGUAGE`` documents of each language take part, drawn by a hash of
-    their id, each with ``WINDOWS_PER_DOCUMENT`` windows spread over its text. Without any
+    At most ``DOCUMENTS_PER_LANGUAGE`` documents of each language take part, equally many from each
+    ``SAMPLE_PARTS`` part by a hash of their id, each with ``WINDOWS_PER_DOCUMENT`` windows spread over its text. Without any
     labelled text there is nothing to learn, and the result is None.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS))
+    drawn = Window.partitionBy("lang", part).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     sample = (
         labelled.select("doc_id", "text", "lang")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(drawn))
-        .where(F.col("place") <= DOCUMENTS_PER_LANGUAGE)
+        .where(F.col("place") <= DOCUMENTS_PER_LANGUAGE // SAMPLE_PARTS)
     )
 
     def spread(rows: pa.RecordBatch) -> list[pa.Array]:
