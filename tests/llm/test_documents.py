@@ -117,7 +117,6 @@ def test_links_of_a_large_group_are_complete(spark, monkeypatch):
         return c
 
     for a, b in links:
-        assert ((a ^ b) % (1 << 64)).bit_count() <= 64
         root[find(a)] = find(b)
     near = np.bitwise_count(codes[:, None] ^ codes[None, :]) <= 3
     label = np.arange(len(codes))
