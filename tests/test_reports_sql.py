@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
+from tickvault.plans import maintenance, market_sql, reports
 from tickvault.plans import report_sql as sql
-from tickvault.plans import maintenance, reports
 
 CASES = {
     "ticker_metrics": (reports.ticker_metrics, sql.TICKER_METRICS_SQL),
@@ -61,6 +61,13 @@ CASES = {
     "archive_compaction": (maintenance.archive_compaction, sql.ARCHIVE_COMPACTION_SQL),
     "message_sink": (maintenance.republish_messages, sql.MESSAGE_SINK_SQL),
     "bar_validation": (maintenance.bar_validation, sql.BAR_VALIDATION_SQL),
+    "current_metrics": (reports.current_metrics, market_sql.CURRENT_METRICS_SQL),
+    "risk_report": (reports.risk_report, market_sql.RISK_REPORT_SQL),
+    "crossover_backtest": (reports.crossover_backtest, market_sql.CROSSOVER_BACKTEST_SQL),
+    "basket_index": (reports.basket_index, market_sql.BASKET_INDEX_SQL),
+    "trade_tape": (reports.trade_tape, market_sql.TRADE_TAPE_SQL),
+    "lost_trades_report": (reports.lost_trades_report, market_sql.LOST_TRADES_SQL),
+    "company_type_history": (maintenance.company_type_history, market_sql.COMPANY_TYPE_HISTORY_SQL),
 }
 
 

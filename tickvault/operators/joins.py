@@ -17,17 +17,19 @@ from pyspark.sql import types as T
 # Largest dimension shipped whole to every task: rows, and bytes of values.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Most bytes that a number, date or time takes.
+VALUE_BYTES = 16
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """Bytes of a row's values: text and binary by length, others by width."""
+    """Bytes of a row's values: text and binary by length, others by their largest width."""
     total = F.lit(0).cast("long")
     for field in df.schema.fields:
         column = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             total = total + F.coalesce(F.octet_length(column), F.lit(0))
         else:
-            total = total + F.lit(field.dataType.defaultSize())
+            total = total + VALUE_BYTES
     return total
 
 

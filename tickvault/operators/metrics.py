@@ -136,6 +136,20 @@ def ticker_metrics(bars: DataFrame) -> DataFrame:
     return metrics_of_keyed(keyed)
 
 
+def continued_metrics(bars: DataFrame, trade_bars: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Ticker metrics over the archived bars, continued by the minute bars of later trades.
+
+    Of ``trade_bars`` (ticker, minute, prices, volume) those later than their ticker's last archived
+    bar count, with the company type of the ticker's row in ``profiles``.
+    """
+    archived = keyed_bars(bars)
+    ends = archived.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.max("ts").alias("archived_to"))
+    newer = join_dimension(trade_bars, ends, "ticker").where("archived_to is null or minute > archived_to")
+    types = profiles.select("ticker", F.col("companyType").alias("company_type"))
+    continued = join_dimension(newer, types, "ticker").withColumn("ts", F.col("minute")).select(*archived.columns)
+    return metrics_of_keyed(archived.unionByName(continued))
+
+
 def compacted_weekly_metrics(compacted: DataFrame, as_of: dt.date) -> DataFrame:
     """Weekly metrics over the compacted archive (typed, partitioned by date).
 

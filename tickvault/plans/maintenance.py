@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import parse_wire_time
+from tickvault.operators import profiles
+from tickvault.operators.messages import flatten_records
+from tickvault.operators.profiles import company_type_periods, restamp_company_type
 from tickvault.operators.quality import label_bars, payload_validation
 from tickvault.schemas import BAR_FIELDS, BAR_RECORD, KEY, TRADE_RECORD
 from tickvault.session import fresh_dir, read_table
+from tickvault.sinks.files import append_rows
 from tickvault.sinks.keyed_store import check_keys, merge_upsert
 from tickvault.sinks.messages import publish
+from tickvault.sources.archive import read_archive, recovered_dir
 from tickvault.sources.topics import TopicSpec
 
 COMPACTED_COLUMNS = [
@@ -73,6 +78,28 @@ def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*COMPACTED_COLUMNS)
 
 
+def company_type_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive with the company types valid at each bar's time to a fresh folder.
+
+    Returns each ticker's company types by period, with the number of bars that changed theirs.
+    """
+    bars = read_table(spark, tables_dir, "bar_archive")
+    periods = company_type_periods(read_table(spark, tables_dir, "listings")).checkpoint()
+    append_rows(restamp_company_type(bars, periods), fresh_dir(spark, "restamped-archive"), "json")
+    return profiles.company_type_history(bars, periods)
+
+
+def backfill_archive(spark: SparkSession, messages: DataFrame, archive_dir: str) -> DataFrame:
+    """Append every bar record of ``messages`` that the archive lacks; return the rows appended.
+
+    Records are compared in all fields, nulls equal to nulls, and each missing one is added once, so
+    a second run adds nothing. They are worked out in full before the archive changes.
+    """
+    missing = flatten_records(messages, BAR_RECORD).subtract(read_archive(spark, archive_dir)).checkpoint()
+    append_rows(missing, recovered_dir(archive_dir), "json")
+    return missing
+
+
 def quarantine_bars(bars: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write failing bars with their reason to ``quarantine_dir``; return valid bars."""
     labelled = label_bars(bars)

@@ -19,7 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
-from tickvault.operators import indicators, messages, metrics, model, profiles, quality, selection, trades
+from tickvault.operators import (
+    closes,
+    indicators,
+    messages,
+    metrics,
+    model,
+    pages,
+    profiles,
+    quality,
+    selection,
+    trades,
+)
 from tickvault.schemas import BAR_RECORD, TRADE_RECORD
 from tickvault.session import read_table
 
@@ -355,3 +366,35 @@ def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session minutes with and without a bar, per ticker and trading day."""
     return quality.gap_report(_bars(spark, tables_dir))
+
+
+def current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticker metrics over the archive and the trades made after it ends."""
+    latest = profiles.latest_profile(read_table(spark, tables_dir, "listings"))
+    return metrics.continued_metrics(_bars(spark, tables_dir), bars_from_trades(spark, tables_dir), latest)
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worst day, deepest fall from a peak and market sensitivity per ticker."""
+    return closes.risk_report(_bars(spark, tables_dir))
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth per ticker of following its moving averages, and of holding it throughout."""
+    return closes.crossover_backtest(_bars(spark, tables_dir))
+
+
+def basket_index(spark: SparkSession, tables_dir: str, list_name: str = REPORT_WATCHLIST) -> DataFrame:
+    """Daily capitalisation-weighted index of a watchlist."""
+    listings, lists = (read_table(spark, tables_dir, name) for name in ("listings", "watchlists"))
+    return closes.basket_index(_bars(spark, tables_dir), listings, lists, list_name)
+
+
+def trade_tape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The actual trades behind the overlapping pages of the trade topic."""
+    return pages.trade_tape(read_table(spark, tables_dir, "tick_messages"))
+
+
+def lost_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which trades may be lost, as successive pages did not overlap."""
+    return pages.lost_trades(read_table(spark, tables_dir, "tick_messages"))

@@ -13,11 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickvault.schemas import BAR_RECORD
+from tickvault.session import path_exists
+
+
+def recovered_dir(path: str) -> str:
+    """Where an archive keeps bars that a batch job added.
+
+    The sink's commit log hides such files in the folder that the stream itself writes to.
+    """
+    return f"{path.rstrip('/')}/recovered"
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType = BAR_RECORD) -> DataFrame:
-    """The JSON-lines bar archive as a batch table with the fixed bar schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    """The JSON-lines bar archive as a batch table with the fixed bar schema, recovered bars included."""
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    bars = reader.json(path)
+    recovered = recovered_dir(path)
+    return bars.unionByName(reader.json(recovered)) if path_exists(spark, recovered) else bars
 
 
 def read_bar_csv(spark: SparkSession, path: str, schema: T.StructType = BAR_RECORD) -> DataFrame:

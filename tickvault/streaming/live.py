@@ -19,11 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.codec import decode_records
 from tickvault.functions.timefmt import event_instant, minute_start, parse_wire_time
 from tickvault.operators.metrics import end_aggs, extremes_aggs, first_aggs, keyed_bars, with_ratios
 from tickvault.operators.trades import flow_aggs, minute_aggs
-from tickvault.schemas import KEY, METRIC_COLUMNS, TRADE_FIELDS
+from tickvault.schemas import BAR_RECORD, KEY, METRIC_COLUMNS, TRADE_FIELDS
 from tickvault.sinks.changelog import start_changelog
+from tickvault.sources.topics import read_topic
 from tickvault.streaming.ingest import bar_rows, trade_rows
 
 
@@ -80,6 +82,26 @@ def live_ticker_metrics(bars: DataFrame) -> DataFrame:
     return with_ratios(summary).select(*METRIC_COLUMNS)
 
 
+def current_bars(messages: DataFrame) -> DataFrame:
+    """One bar per ticker and time from a stream of bar messages, a later crawl's replacing an earlier one.
+
+    The message with the latest timestamp counts, then the highest partition and offset, then the last
+    place in its array. The bar counts as a whole, so neither the order in which messages are read
+    nor reading one twice changes the result. The state holds one entry per bar.
+    """
+    placed = messages.select(
+        "timestamp", "partition", "offset", F.posexplode(decode_records("value", BAR_RECORD)).alias("place", "r")
+    )
+    bar = [*(f"r.{name}" for name in ("open", "high", "low", "close", "volume")), F.col("r.companyType").alias("company_type")]
+    rows = placed.select(
+        F.col("r.ticker").alias("ticker"),
+        parse_wire_time("r.time").alias("ts"),
+        F.struct(*bar).alias("bar"),
+        F.struct("timestamp", "partition", "offset", "place").alias("crawl"),
+    ).where(F.col("ticker").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy("ticker", "ts").agg(F.max_by("bar", "crawl").alias("bar")).select("ticker", "ts", "bar.*")
+
+
 def _start(updates: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool, processing_time):
     return start_changelog(
         updates, changelog_dir, checkpoint_dir, available_now=available_now, processing_time=processing_time
@@ -129,3 +151,19 @@ def start_live_ticker_metrics(
     """Keep ticker metrics current from the bar topic in a changelog folder."""
     updates = live_ticker_metrics(bar_rows(spark, topic, checkpoint_dir))
     return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
+
+
+def start_current_bars(
+    spark,
+    topic,
+    changelog_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+):
+    """Keep one valid bar per ticker and time from the bar topic in a changelog folder.
+
+    Read them with ``sinks.changelog.current_view(spark, changelog_dir, ["ticker", "ts"])``.
+    """
+    updates = current_bars(read_topic(spark, topic, checkpoint_dir))
+    return _start(updates, changelog_dir, checkpoint_dir, available_now, processing_time)
