@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from tests.rows import bar, bars_df, daily_closes, trade
+from tests.rows import bar, bars_df, daily_closes, trade, trades_df
 from tickvault.operators import closes, pages
+from tickvault.operators.forecast import next_close_forecast
 from tickvault.plans.maintenance import backfill_archive
 from tickvault.schemas import BAR_FIELDS, MESSAGE, TRADE_FIELDS
 from tickvault.sources import read_archive
@@ -88,3 +89,14 @@ def test_backfill_adds_what_a_streamed_archive_lacks_once(spark, scratch):
     assert read_archive(spark, archive).count() == 4
     assert backfill_archive(spark, everything, archive).count() == 0
     assert read_archive(spark, archive).count() == 4
+
+
+def test_forecast_learns_a_daily_swing(spark):
+    swing = daily_closes(spark, [100 + 10 * (i % 2) for i in range(60)])
+    no_trades = trades_df(spark, [])
+    row = next_close_forecast(swing, no_trades).first()
+    assert row["close"] == 110 and row["forecast"] < 105
+    assert row["forecast_error"] < row["no_change_error"] / 2
+    assert next_close_forecast(daily_closes(spark, [100] * 13), no_trades).count() == 0
+    only = next_close_forecast(daily_closes(spark, [100] * 14), no_trades).first()
+    assert (only["forecast"], only["tested_days"], only["forecast_error"]) == (100.0, 0, None)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
 from tickvault.operators import (
     closes,
+    forecast,
     indicators,
     messages,
     metrics,
@@ -398,3 +399,8 @@ def trade_tape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches in which trades may be lost, as successive pages did not overlap."""
     return pages.lost_trades(read_table(spark, tables_dir, "tick_messages"))
+
+
+def next_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each ticker's next daily close, with its error on held-out days."""
+    return forecast.next_close_forecast(_bars(spark, tables_dir), _trades(spark, tables_dir))
