@@ -57,7 +57,13 @@ def _bar_entry(ts: str = "_ts") -> Column:
     key = []
     for name in BAR_FIELDS:
         key += [F.col(name).isNull().alias(f"{name}_null"), F.col(name).alias(name)]
-    return F.struct(F.col(ts).alias("ts"), F.struct(*key).alias("key"), F.struct(*BAR_FIELDS).alias("bar"))
+    return F.struct(F.col(ts).alias("ts"), F.struct(*key).alias("key"))
+
+
+def _packed_bars() -> Column:
+    """The bars of one group as a JSON array, in order; each is rebuilt from its sort entry."""
+    entries = F.array_sort(F.collect_list(_bar_entry()))
+    return encode_records(F.transform(entries, lambda e: F.struct(*(e["key"][name].alias(name) for name in BAR_FIELDS))))
 
 
 def pack_messages(bars: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -81,12 +87,8 @@ def pack_messages(bars: DataFrame, max_rows: int | None = None) -> DataFrame:
         order = Window.partitionBy("ticker", "week_start").orderBy("_ts", *tie_break)
         timed = timed.withColumn("part", F.floor((F.row_number().over(order) - 1) / max_rows).cast("int"))
         groups.append("part")
-    packed = timed.groupBy(*groups).agg(F.array_sort(F.collect_list(_bar_entry())).alias("_entries"))
-    return packed.select(
-        F.col("ticker").cast("binary").alias("key"),
-        *groups[1:],
-        encode_records(F.transform("_entries", lambda e: e["bar"])).alias("value"),
-    )
+    packed = timed.groupBy(*groups).agg(_packed_bars().alias("value"))
+    return packed.select(F.col("ticker").cast("binary").alias("key"), *groups[1:], "value")
 
 
 def pack_record_messages(rows: DataFrame, key: str = "ticker") -> DataFrame:
@@ -108,10 +110,7 @@ def pack_ticker_messages(bars: DataFrame) -> DataFrame:
     For bars already cut to one week; ``records`` is the number of bars.
     """
     timed = bars.withColumn("_ts", parse_wire_time("time"))
-    grouped = timed.groupBy("ticker").agg(F.array_sort(F.collect_list(_bar_entry())).alias("_entries"))
-    return grouped.select(
-        "ticker",
-        F.size("_entries").cast("int").alias("records"),
-        encode_records(F.transform("_entries", lambda e: e["bar"])).alias("value"),
+    return timed.groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("int").alias("records"), _packed_bars().alias("value")
     )
 

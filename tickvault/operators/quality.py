@@ -139,7 +139,7 @@ def late_messages(messages: DataFrame, record: T.StructType, exchange_offset_hou
         "offset",
         "timestamp",
         F.array_max(
-            F.transform(decode_records("value", record), lambda r: parse_wire_time(r["time"]))
+            F.transform(decode_records("value", T.StructType([record["time"]])), lambda r: parse_wire_time(r["time"]))
         ).alias("newest_time"),
     ).where(F.col("newest_time").isNotNull())
     newest_seconds = epoch_seconds("newest_time")
