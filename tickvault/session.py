@@ -9,6 +9,7 @@ another wrote and a restarted job finds its checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -51,8 +52,16 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as configured for the session.
+
+    Where it is unset, a local session takes a temporary folder, which all of its tasks share; on a
+    cluster that is an error.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and context.master.split("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="tickvault-")
+        context.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -65,6 +74,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once into the shared checkpoint folder and read from there.
+
+    Later jobs, and tasks that repeat after an executor is lost, start from these files.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
