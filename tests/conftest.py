@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,8 +18,6 @@ def spark():
     }
     session = build_session("tickvault-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickvault-ck-"))
     yield session
 
 

@@ -42,10 +42,11 @@ def static_plan(df) -> str:
     ],
 )
 def test_aggregates_combine_before_every_shuffle(spark, tables, name):
-    plan = static_plan(getattr(reports, name)(spark, tables))
-    aggregates = re.findall(r"(HashAggregate|ObjectHashAggregate|SortAggregate)\(keys?=\[[^\]]*\], functions=\[([^\]]*)", plan)
-    assert aggregates, plan
-    assert any("partial_" in functions for _, functions in aggregates), plan
+    plan = getattr(reports, name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    fed_by = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert fed_by, plan
+    assert all("Aggregate(" in line for line in fed_by), plan
 
 
 @pytest.mark.parametrize(

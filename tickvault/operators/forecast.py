@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators.closes import daily_closes, each_day
 from tickvault.operators.trades import distinct_trades, timed_trades
+from tickvault.session import checkpointed
 
 FEATURES = ["change", "week_change", "above_average", "balance"]
 AVERAGE_DAYS = 14
@@ -59,7 +60,7 @@ def next_close_forecast(bars: DataFrame, trades: DataFrame) -> DataFrame:
     ``forecast_error`` and ``no_change_error`` are mean absolute percentages over ``tested_days``, null
     without such days. Tickers with fewer than ``AVERAGE_DAYS`` days have no row.
     """
-    rows = forecast_features(bars, trades).checkpoint()
+    rows = checkpointed(forecast_features(bars, trades))
     number = F.datediff("day", F.lit("1970-01-01").cast("date"))
     known = rows.where("next_change is not null")
     last_trained = known.agg(F.percentile_approx(number, 1 - HELD_OUT).alias("n")).first()["n"]

@@ -18,7 +18,7 @@ from tickvault.operators.messages import flatten_records
 from tickvault.operators.profiles import company_type_periods, restamp_company_type
 from tickvault.operators.quality import label_bars, payload_validation
 from tickvault.schemas import BAR_FIELDS, BAR_RECORD, KEY, TRADE_RECORD
-from tickvault.session import fresh_dir, read_table
+from tickvault.session import checkpointed, fresh_dir, read_table
 from tickvault.sinks.files import append_rows
 from tickvault.sinks.keyed_store import check_keys, merge_upsert
 from tickvault.sinks.messages import publish
@@ -84,7 +84,7 @@ def company_type_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns each ticker's company types by period, with the number of bars that changed theirs.
     """
     bars = read_table(spark, tables_dir, "bar_archive")
-    periods = company_type_periods(read_table(spark, tables_dir, "listings")).checkpoint()
+    periods = checkpointed(company_type_periods(read_table(spark, tables_dir, "listings")))
     append_rows(restamp_company_type(bars, periods), fresh_dir(spark, "restamped-archive"), "json")
     return profiles.company_type_history(bars, periods)
 
@@ -95,7 +95,7 @@ def backfill_archive(spark: SparkSession, messages: DataFrame, archive_dir: str)
     Records are compared in all fields, nulls equal to nulls, and each missing one is added once, so
     a second run adds nothing. They are worked out in full before the archive changes.
     """
-    missing = flatten_records(messages, BAR_RECORD).subtract(read_archive(spark, archive_dir)).checkpoint()
+    missing = checkpointed(flatten_records(messages, BAR_RECORD).subtract(read_archive(spark, archive_dir)))
     append_rows(missing, recovered_dir(archive_dir), "json")
     return missing
 
@@ -194,8 +194,8 @@ def load_serving_table(spark: SparkSession, rows: DataFrame, name: str, location
     rows are checkpointed before the table they come from is overwritten.
     """
     ensure_serving_table(spark, name, location)
-    incoming = coerce_to_serving(rows).checkpoint()
+    incoming = checkpointed(coerce_to_serving(rows))
     check_keys(incoming, KEY)
-    merged = merge_upsert(spark.table(name), incoming, KEY).checkpoint()
+    merged = checkpointed(merge_upsert(spark.table(name), incoming, KEY))
     merged.write.insertInto(name, overwrite=True)
     return spark.table(name)

@@ -15,16 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault.operators.indicators import extended_metrics
 from tickvault.operators.metrics import index_view, show_metrics_preview, ticker_metrics
 from tickvault.schemas import EXTENDED_METRICS, KEY
+from tickvault.session import checkpointed
 from tickvault.sinks.files import overwrite_index
 from tickvault.sinks.keyed_store import read_store, upsert
 from tickvault.streaming.ingest import SinkFailure
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, cutting lineage."""
-    return df.checkpoint(eager=True)
-
-
 def publish_metrics(
     spark: SparkSession,
     bars: DataFrame,
@@ -42,7 +38,7 @@ def publish_metrics(
     metrics as well; such a table replaces rows with equal keys by itself. Returns the
     keyed store after the run.
     """
-    metrics = _materialize(ticker_metrics(bars))
+    metrics = checkpointed(ticker_metrics(bars))
     errors: list[BaseException] = []
     try:
         show_metrics_preview(metrics, preview_rows)

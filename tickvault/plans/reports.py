@@ -33,7 +33,7 @@ from tickvault.operators import (
     trades,
 )
 from tickvault.schemas import BAR_RECORD, TRADE_RECORD
-from tickvault.session import read_table
+from tickvault.session import checkpointed, read_table
 
 # Default report parameters: the as-of date of the weekly reports and the
 # watchlist of the universe reports.
@@ -340,7 +340,7 @@ def weekly_bar_messages(
 
 def investor_type_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the investor-segment classifier and report its hold-out scores."""
-    features = model.trade_features(_trades(spark, tables_dir)).checkpoint(eager=True)
+    features = checkpointed(model.trade_features(_trades(spark, tables_dir)))
     fitted = model.train_investor_model(features)
     return model.held_out_report(fitted, features)
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickvault.session import checkpointed
+
 _SNAPSHOT = "snapshot-"
 
 
@@ -124,7 +126,7 @@ def upsert(
     The incoming rows are computed once, into the checkpoint folder, for both steps.
     Returns the committed store content.
     """
-    incoming = incoming.checkpoint()
+    incoming = checkpointed(incoming)
     check_keys(incoming, key)
     stored = read_store(spark, store_dir, schema)
     merged = merge_upsert(stored, incoming, key)
