@@ -16,8 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.tables import keep
-from tickvault.session import read_table
+from tickvault.session import checkpointed, read_table
 
 #: A run that can't succeed from its start can't from any later place either, so each pattern
 #: tries a run once: long runs cost time in proportion to their length.
@@ -114,7 +113,7 @@ def labelled_values(docs: DataFrame) -> DataFrame:
 
 def trusted_values(values: DataFrame) -> DataFrame:
     """Values without a known kind that trusted patterns introduce, with the kind they are taken for."""
-    edges = keep(values.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
+    edges = checkpointed(values.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     scores = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     unknown = edges.where("kind is null").select("pattern", "value")
@@ -129,7 +128,7 @@ def trusted_values(values: DataFrame) -> DataFrame:
             .join(sizes, "pattern")
             .select("pattern", "kind", F.least(F.col("found") / F.col("size"), F.lit(0.999)).alias("trust"))
         )
-        learned = keep(
+        learned = checkpointed(
             unknown.join(patterns, "pattern")
             .groupBy("value", "kind")
             .agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("score"))
@@ -147,7 +146,7 @@ def find_identifiers(docs: DataFrame, carry: Iterable[str] = ("doc_id",)) -> Dat
     add. A null or empty text has neither. Repeated rows stay and have equal spans.
     """
     text = F.coalesce("text", F.lit(""))
-    values = keep(labelled_values(docs.select("doc_id", text.alias("text"))))
+    values = checkpointed(labelled_values(docs.select("doc_id", text.alias("text"))))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     added = (
         values.where("kind is null")

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.tables import keep
-from tickvault.session import read_table
+from tickvault.session import checkpointed, read_table
 
 NEIGHBOURS = 5
 TABLES = 32
@@ -152,7 +151,7 @@ def find_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEIGHB
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     queries = vectors.where(is_query)
-    found = keep(nearest(vectors, queries, count))
+    found = checkpointed(nearest(vectors, queries, count))
     full = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
     rest = queries.join(full, "vec_id", "left_anti")
     complete = found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")

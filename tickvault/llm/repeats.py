@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickvault.llm.tables import keep, map_texts
-from tickvault.session import read_table
+from tickvault.llm.tables import map_texts
+from tickvault.session import checkpointed, read_table
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -142,7 +142,7 @@ def repeated_cells(docs: DataFrame, window_words: int) -> np.ndarray:
         .mapInArrow(add, "row long, block long, bits binary")
     )
     bits = np.zeros((len(ROW_FACTORS), 1 << (CELL_BITS - BLOCK_BITS), (1 << BLOCK_BITS) // 8), np.uint8)
-    for part in keep(merged).toLocalIterator():
+    for part in checkpointed(merged).toLocalIterator():
         bits[part["row"], part["block"]] = np.frombuffer(part["bits"], np.uint8)
     return bits.reshape(len(ROW_FACTORS), -1)
 

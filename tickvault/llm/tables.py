@@ -1,4 +1,4 @@
-"""Running Python functions over the text column of a table, and keeping results."""
+"""Running Python functions over the text column of a table."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickvault.session import shared_dir
-
 #: Rows handed to Python code at a time; long texts make small batches necessary.
 ROWS_PER_STEP = 256
 
@@ -41,14 +39,3 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
-
-
-def keep(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared checkpoint folder and read from there.
-
-    Later jobs, and tasks that repeat after an executor is lost, start from these files.
-    """
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(frame.sparkSession))
-    return frame.checkpoint()

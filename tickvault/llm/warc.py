@@ -21,8 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.tables import keep
-from tickvault.session import fresh_dir, read_table
+from tickvault.session import checkpointed, fresh_dir, read_table
 
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 27
@@ -179,7 +178,7 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = SMALLEST_SHARE
             yield writer.end_frame()
         writer.close()
 
-    return keep(records.mapInArrow(write, INDEX))
+    return checkpointed(records.mapInArrow(write, INDEX))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
