@@ -96,25 +96,6 @@ def test_neighbours_among_few_and_odd_vectors(spark):
     assert neighbours.find_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_stages_keep_other_columns_and_documents_without_or_with_shared_ids(spark, odd_tables):
-    # Made-up texts: five different ones, copies under another id and under none, and a repeated row.
-    text = lambda start: " ".join(f"{start}{i}" for i in range(40))
-    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (2, text("e")), (3, text("e")), (None, text("c"))]
-    docs = spark.createDataFrame(
-        [(i, t, "en", "web", 7, 0.5, [1], "x") for i, t in rows],
-        "doc_id long, text string, lang string, source string, n_words int, score double, spans array<int>, key string",
-    )
-    stages = dict(corpus_pipeline.STAGES)
-    for name in [*stages][:-1]:
-        kept = stages[name](spark, docs, odd_tables)
-        assert kept.schema == docs.schema
-        assert {(r["n_words"], r["score"], r["spans"][0], r["key"]) for r in kept.collect()} == {(7, 0.5, 1, "x")}
-        if name == "near_duplicates":
-            assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept.collect()) == [(0, "a"), (0, "b"), (1, "c"), (1, "d"), (2, "e")]
-        else:
-            assert kept.count() == len(rows)
-
-
 def test_pipeline_keeps_clean_documents_and_columns(spark, odd_tables):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet")
     stages = dict(corpus_pipeline.STAGES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.session import checkpointed
+from tickvault.llm.tables import keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a join on nodes; no node's neighbours are gathered. Returns (node, component), where
     component is one of the nodes; an empty table gives an empty result.
     """
-    links = checkpointed(links.select("a", "b").where("a <> b").distinct())
+    links = keep(links.select("a", "b").where("a <> b").distinct())
     steps = []
     while not links.isEmpty():
         order = F.xxhash64(F.lit(len(steps)), "other")
@@ -27,12 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         nearest = both.groupBy("node").agg(F.min(F.struct(order.alias("h"), "other")).alias("n"))
         own = F.struct(F.xxhash64(F.lit(len(steps)), "node").alias("h"), F.col("node").alias("other"))
-        step = checkpointed(nearest.select("node", F.least("n", own)["other"].alias("next")))
+        step = keep(nearest.select("node", F.least("n", own)["other"].alias("next")))
         steps.append(step)
         left, right = (
             step.select(F.col("node").alias(c), F.col("next").alias(f"{c}_next")) for c in "ab"
         )
-        links = checkpointed(
+        links = keep(
             links.join(left, "a")
             .join(right, "b")
             .where("a_next <> b_next")
