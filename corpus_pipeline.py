@@ -7,6 +7,9 @@ is encoded. Each stage works on all that the stage before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,24 @@ from tickvault.session import fresh_dir, read_table
 
 #: A language less probable than this is taken for none.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Columns that the stages use; no operator's results are named like them.
+USED = {"doc_id", "text", "lang", "n_chars"}
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Keep documents' further columns as they are, even if named like an operator's results."""
 
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"document_{c}" for c in docs.columns if c.lower() not in USED}
+        return stage(spark, docs.withColumnsRenamed(others), sf_dir).toDF(*docs.columns)
 
+    return run_stage
+
+
+@keeping_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of no language that the labelled documents teach."""
     found = language.identify_language(docs, language.fit(docs), docs.columns)
@@ -24,13 +43,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(known).select(docs.columns)
 
 
+@keeping_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    A document without an id stays only where no other of its group has one. Different texts under one id
+    are different documents, while repeated rows are one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE, ["key"])
+    firsts = groups.groupBy("component").agg(F.min("key").alias("key")).select("key")
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
+@keeping_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = read_table(spark, sf_dir, "benchmark")
@@ -38,6 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return marked.where(F.size("hit_spans") == 0).select(docs.columns)
 
 
+@keeping_columns
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers by the names of their kinds."""
     found = identifiers.find_identifiers(docs, docs.columns)

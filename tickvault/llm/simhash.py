@@ -13,7 +13,7 @@ shared bits differ too often are dropped with everything below them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -162,11 +162,16 @@ def fingerprint_links(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    carry: Iterable[str] = ("doc_id",),
 ) -> DataFrame:
-    """Each document's ``code`` (fingerprint, as a signed long) and ``component_id``.
+    """The columns ``carry`` of each document with ``code``, ``component`` and ``component_id``.
 
-    The component is the smallest doc_id reachable over links. A null, empty or blank text has
+    ``code`` is the fingerprint as a signed long. Documents linked over any number of steps share
+    ``component``, one of their fingerprints, and ``component_id``, the smallest of their ids
+    (null if none has one). A null, empty or blank text has
     fingerprint zero and links like any other; a text of fewer words than a shingle is one
     shingle. Repeated rows stay and share their component. Documents with equal fingerprints
     count as one node, so a large group of copies adds neither links nor a large group.
@@ -176,15 +181,16 @@ def near_duplicates(
         found = [fingerprint(text, shingle_words) for text in rows["text"].to_pylist()]
         return [pa.array(np.array(found, np.uint64).view(np.int64))]
 
-    marked = keep(map_texts(docs, codes, "code long"))
+    carry = [*carry]
+    marked = keep(map_texts(docs, codes, "code long", dict.fromkeys([*carry, "doc_id"])))
     nodes = keep(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(fingerprint_links(nodes.select("code"), max_distance))
     joined = nodes.join(components.withColumnRenamed("node", "code"), "code", "left").select(
         "code", F.coalesce("component", "code").alias("component"), "first_id"
     )
     firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(firsts, "component").select("code", "component_id")
-    return marked.join(named, "code").select("doc_id", "code", "component_id")
+    named = joined.join(firsts, "component").select("code", "component", "component_id")
+    return marked.join(named, "code").select(*carry, "code", "component", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
