@@ -154,6 +154,16 @@ def test_repeats_equal_a_plain_search(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_among_documents_without_or_with_shared_ids(spark):
+    # Made-up texts: copies without an id, two texts under one id, and one text under an id and under none.
+    text = lambda start: " ".join(f"{start}{i}" for i in range(25))
+    rows = [(None, text("a")), (None, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (1, text("c")), (1, text("d")), (2, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = repeats.remove_repeats(docs).where("kept_text <> ''").collect()
+    assert repeats.remove_repeats(docs).count() == len(rows)
+    assert sorted((r["doc_id"] or 0, r["kept_text"]) for r in found) == [(0, text("a")), (0, text("b")), (1, text("c")), (1, text("d"))]
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0

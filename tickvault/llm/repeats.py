@@ -157,22 +157,41 @@ def maybe_repeated(hashes: np.ndarray, bits: np.ndarray, window_words: int) -> n
     return np.flatnonzero(found[places])
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``copy_number`` that differs between rows without a doc_id."""
+    # Numbers depend on how the rows are split into tasks, so they are written once.
+    unnamed = keep(docs.where("doc_id is null").withColumn("copy_number", F.monotonically_increasing_id()))
+    named = docs.where("doc_id is not null").withColumn("copy_number", F.lit(0).cast("long"))
+    return named if unnamed.isEmpty() else named.union(unnamed)
+
+
 def remove_repeats(
     docs: DataFrame, window_words: int = WINDOW_WORDS, carry: Iterable[str] = ("doc_id",)
 ) -> DataFrame:
     """Remove the words covered by windows that start earlier elsewhere.
 
-    Earlier means in a document of smaller ``doc_id``, or further left in the same document;
-    all windows are judged on the texts as given. Returns the columns ``carry``, ``n_words``,
+    Earlier means in a document of smaller ``doc_id``, or further left in the same document.
+    Different texts under one doc_id are different documents, in the order of their hashes. Rows
+    without a doc_id are documents of their own and come last, also by hash; of equal ones any
+    is the first. All windows are judged on the texts as given. Returns the columns ``carry``, ``n_words``,
     ``n_removed`` and ``kept_text``, the words left, joined by one space. A null text has no
-    words, and one shorter than a window is kept whole. Rows repeated under one doc_id count
-    as one document: each keeps what the other keeps.
+    words, and one shorter than a window is kept whole. A text repeated under one
+    doc_id counts as one document: each row keeps what the other keeps.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window_words))
+    docs = told_apart(docs)
+    text_hash, doc_id = F.xxhash64("text"), F.col("doc_id").cast("long")
+    # What identifies a document, in the order in which documents count as earlier.
+    owner = {
+        "unnamed": doc_id.isNull(),
+        "major": F.coalesce(doc_id, text_hash),
+        "minor": F.when(doc_id.isNull(), F.col("copy_number")).otherwise(text_hash),
+    }
+    names = [*owner]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for *owned, text in zip(*batch.columns):
                 words = words_of(text.as_py())
                 if len(words) < window_words:
                     continue
@@ -180,17 +199,17 @@ def remove_repeats(
                 starts = maybe_repeated(hashes, shared.value, window_words)
                 if len(starts):
                     keys = run_hashes(hashes, window_words)[starts].view(np.int64)
-                    ids = pa.array([doc_id.as_py()] * len(starts), pa.int64())
-                    columns = [pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy()), ids, pa.array(starts.astype(np.int32))]
-                    yield pa.record_batch(columns, ["high", "low", "owner", "start"])
+                    columns = [pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy())]
+                    columns += [pa.repeat(value, len(starts)) for value in owned]
+                    yield pa.record_batch([*columns, pa.array(starts.astype(np.int32))], ["high", "low", *names, "start"])
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        windows, "high long, low long, owner long, start int"
+    found = docs.select(*(part.alias(name) for name, part in owner.items()), "text").mapInArrow(
+        windows, "high long, low long, unnamed boolean, major long, minor long, start int"
     )
     firsts = (
         found.groupBy("high", "low")
-        .agg(F.min(F.struct("owner", "start")).alias("first"))
-        .groupBy(F.col("first.owner").alias("owner"))
+        .agg(F.min(F.struct(*names, "start")).alias("first"))
+        .groupBy(*(F.col(f"first.{name}").alias(f"owner_{name}") for name in names))
         .agg(F.collect_list("first.start").alias("first_starts"))
     )
 
@@ -213,8 +232,8 @@ def remove_repeats(
         return [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
 
     carry = [*carry]
-    joined = docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(
-        firsts, F.col("doc_id").eqNullSafe(F.col("owner")), "left"
+    joined = docs.select(*dict.fromkeys([*carry, "doc_id", "text", "copy_number"])).join(
+        firsts, [part == F.col(f"owner_{name}") for name, part in owner.items()], "left"
     )
     added = "n_words long, n_removed long, kept_text string"
     return map_texts(joined, remove, added, carry, ["text", "first_starts"])
