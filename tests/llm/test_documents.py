@@ -138,6 +138,13 @@ def test_contamination_equals_a_plain_search(docs, empty, spark, monkeypatch):
     assert all(not r["hit_spans"] for r in contamination.mark_contamination(docs, items.limit(0)).collect())
 
 
+def test_passages_of_items_without_an_id_are_hits(docs, spark):
+    items = spark.createDataFrame([(None, PASSAGE), (10, "after")], "item_id long, text string")
+    found = by_id(contamination.mark_contamination(docs, items))
+    assert [len(found[i]["hit_spans"]) for i in (3, 4, 5)] == [0, 1, 1]
+    assert [found[i]["hit_items"] for i in (4, 5)] == [[10], []]
+
+
 def test_repeats_equal_a_plain_search(docs, empty):
     seen, expected = set(), {}
     for doc_id, text in enumerate(TEXTS):

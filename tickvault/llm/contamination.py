@@ -44,7 +44,9 @@ class ItemWindows:
             words = words_of(item["text"])
             length = min(window_words, len(words))
             for start in range(len(words) - length + 1) if words else ():
-                self.items[tuple(words[start : start + length])].add(item["item_id"])
+                held_by = self.items[tuple(words[start : start + length])]
+                if item["item_id"] is not None:
+                    held_by.add(item["item_id"])
         self.words = {word for window in self.items for word in window}
         #: By a window's rarest word: its offset in the window and the window's length.
         self.places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
@@ -70,9 +72,9 @@ class ItemWindows:
 
 
 def item_blocks(items: DataFrame, window_words: int) -> Iterator[ItemWindows]:
-    """Windows of all items with an id and words, in blocks of about ``BLOCK_WORDS``."""
+    """Windows of all items with words, in blocks of about ``BLOCK_WORDS``."""
     block, size = [], 0
-    for item in items.select("item_id", "text").dropna().toLocalIterator():
+    for item in items.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
         block.append(item)
         size += len(words_of(item["text"]))
         if size >= BLOCK_WORDS:
@@ -106,8 +108,8 @@ def mark_contamination(
 
     Returns the columns ``carry`` with ``n_words``, ``hit_spans`` (disjoint word ranges, end
     exclusive) and ``hit_items`` (ascending ids of items with a window in the document). A
-    null or empty text has no words. Items without text or id are passed over; items repeated
-    under one id count once. Repeated documents stay.
+    null or empty text has no words. Items without text are passed over; passages of items without an
+    id count as hits, but add nothing to ``hit_items``. Items repeated under one id count once. Repeated documents stay.
     """
     added = "n_words long, hit_spans array<struct<start: long, end: long>>, hit_items array<long>"
     carry, found, context = [*carry], docs, docs.sparkSession.sparkContext
