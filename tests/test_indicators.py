@@ -114,3 +114,10 @@ def test_extended_metrics_takes_last_day_indicators(spark):
     last = indicators.daily_indicators(df).orderBy("day").collect()[-1]
     assert (row.ma_14, row.ma_30, row.rsi) == (last.ma_14, last.ma_30, last.rsi)
     assert row.rsi == 100.0 and row.ma_30 == sum(closes[-30:]) / 30
+
+
+def test_rsi_of_closes_near_the_64_bit_limit(spark):
+    # Made-up closes: their changes alone exceed 64 bits.
+    closes = [9 * 10**18 * (-1) ** day for day in range(16)]
+    found = [r.rsi for r in indicators.rsi(daily_closes(spark, closes)).orderBy("day").collect()]
+    assert found[:14] == [None] * 14 and found[14:] == pytest.approx([50.0, 50.0])

@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import bar, bars_df
 from tickvault.operators import metrics
+from tickvault.operators.indicators import extended_metrics
 
 TWO_BARS = [
     bar("2024-11-04 09:15:00", 100, 130, 90, 120, 1000),
@@ -176,3 +177,19 @@ def test_wire_times_ignore_the_session_time_zone(spark):
             assert rows["2024-03-10 02:30:00"].monday == "2024-03-04"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_volume_beyond_64_bits_is_null_for_its_key_only(spark):
+    # Made-up damaged volumes.
+    huge = 9 * 10**18
+    rows = [bar(f"2024-11-04 09:{m}:00", 100, 130, 90, 120, huge, "BAD") for m in (15, 16)] + TWO_BARS
+    bars = bars_df(spark, rows)
+    for table in (metrics.ticker_metrics(bars), extended_metrics(bars)):
+        assert {r.ticker: r.total_volume for r in table.collect()} == {"BAD": None, "AAA": 3000}
+
+
+def test_preview_computes_the_metrics_once(spark, capsys):
+    preview = metrics.show_metrics_preview(metrics.ticker_metrics(bars_df(spark, TWO_BARS)))
+    assert "AAA" in capsys.readouterr().out
+    assert "Aggregate" not in preview._jdf.queryExecution().executedPlan().toString()
+    assert [r.ticker for r in preview.collect()] == ["AAA"]

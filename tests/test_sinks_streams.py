@@ -13,7 +13,7 @@ from tickvault.plans.publish import publish_metrics
 from tickvault.schemas import BAR_RECORD, EXTENDED_METRICS, KEY, MESSAGE, TRADE_RECORD
 from tickvault.session import fresh_dir
 from tickvault.sinks.changelog import current_view, start_changelog
-from tickvault.sinks.files import overwrite_index
+from tickvault.sinks.files import overwrite_index, start_console_sink
 from tickvault.sinks.keyed_store import KeyViolation, read_store, upsert
 from tickvault.sources.archive import read_archive
 from tickvault.sources.topics import TopicSpec
@@ -236,3 +236,14 @@ def test_tick_ingest_starts_every_sink_then_reports_the_failed_one(spark):
         start_tick_ingest(spark, topic, targets, available_now=True, index_format="no.such.format")
     await_all(failure.value.running)
     assert len(failure.value.running) == 1 and len(failure.value.errors) == 1
+
+
+def test_console_prints_rows_and_says_how_many_it_left_out(spark, capsys):
+    folder = fresh_dir(spark, "topic")
+    values = [f'[{{"ticker":"T{i}"}}]' for i in range(5)]
+    envelope(spark, values).coalesce(1).write.parquet(folder)
+    topic = TopicSpec("folder", folder, "trades", starting_offsets="earliest")
+    start_console_sink(trade_rows(spark, topic), fresh_dir(spark, "ck"), available_now=True, num_rows=3).awaitTermination()
+    printed = capsys.readouterr().out
+    assert sum(f"|T{i} " in printed for i in range(5)) == 3
+    assert "2 more rows of batch 0 are not shown" in printed

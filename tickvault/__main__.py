@@ -21,6 +21,7 @@ from tickvault.plans import reports
 from tickvault.plans.maintenance import compact_archive
 from tickvault.plans.publish import publish_metrics
 from tickvault.session import build_session
+from tickvault.sinks.files import CONSOLE_ROWS
 from tickvault.sources import bar_topic, read_archive, trade_topic
 from tickvault.streaming.ingest import SinkFailure, TickIngestTargets, await_all, start_concurrent_ingest
 
@@ -64,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--trades", default="trades", help="name of the trade topic")
     ingest.add_argument("--from", dest="start", choices=["latest", "earliest"], default="latest")
     ingest.add_argument("--reader-option", action="append", default=[], help="Kafka reader setting key=value")
+    ingest.add_argument("--console-rows", type=int, default=CONSOLE_ROWS, help="rows of each batch of trades to print")
     ingest.add_argument("--until-now", action="store_true", help="stop when what is there has been read")
     compact = commands.add_parser("compact", help="rewrite the JSON archive as dated Parquet")
     compact.add_argument("archive_dir")
@@ -100,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
             for make, name in ((bar_topic, args.bars), (trade_topic, args.trades))
         )
         checkpoint = args.checkpoint_dir.rstrip("/")
-        targets = TickIngestTargets(args.index_dir, f"{checkpoint}/trades", f"{checkpoint}/console")
+        targets = TickIngestTargets(args.index_dir, f"{checkpoint}/trades", f"{checkpoint}/console", args.console_rows)
         try:
             queries = start_concurrent_ingest(
                 spark, bars, args.archive_dir, f"{checkpoint}/bars", trades, targets, available_now=args.until_now

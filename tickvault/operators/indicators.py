@@ -35,8 +35,8 @@ def daily_summary(bars: DataFrame) -> DataFrame:
 
     Besides the daily OHLCV fields it carries what the metrics row and VWAP
     need, so later steps never return to the minute bars: the day's first and
-    last time with their opens, and the exact price-volume sums of complete
-    bars (high, low, close and volume all present).
+    last time with their opens, and the price-volume sums of complete
+    bars (high, low, close and volume all present). A volume beyond 64 bits is null.
     """
     keyed = keyed_bars(bars.where(F.col("ticker").isNotNull() & F.col("companyType").isNotNull()))
     return keyed.groupBy(*KEY, F.to_date("ts").alias("day")).agg(
@@ -44,7 +44,8 @@ def daily_summary(bars: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         latest("close").alias("close"),
-        F.sum("volume").alias("volume"),
+        F.try_sum("volume").alias("volume"),
+        F.count("volume").alias("volumes"),
         F.count(F.lit(1)).alias("bars"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -94,12 +95,14 @@ def simple_rsi(n: int = 14, close: str = "close") -> Column:
     """RSI from the plain sums of the last ``n`` daily gains and losses.
 
     ``100 * G / (G + L)``, 50 when both sums are 0, null until ``n`` changes
-    exist (the first ``n`` days). Null changes add nothing.
+    exist (the first ``n`` days). Null changes add nothing. Closes are doubles here, so
+    none is too large to subtract.
     """
-    change = F.col(close) - F.lag(close).over(_days())
+    value = F.col(close).cast("double")
+    change = value - F.lag(value).over(_days())
     frame = _days().rowsBetween(-(n - 1), 0)
-    gains = F.coalesce(F.sum(F.when(change > 0, change)).over(frame), F.lit(0))
-    losses = F.coalesce(F.sum(F.when(change < 0, -change)).over(frame), F.lit(0))
+    gains = F.coalesce(F.sum(F.when(change > 0, change)).over(frame), F.lit(0.0))
+    losses = F.coalesce(F.sum(F.when(change < 0, -change)).over(frame), F.lit(0.0))
     value = F.when(gains + losses == 0, F.lit(50.0)).otherwise(100.0 * gains / (gains + losses))
     return F.when(F.row_number().over(_days()) > n, value)
 
@@ -176,8 +179,9 @@ def extended_metrics(bars: DataFrame) -> DataFrame:
     valid time) sorts last in the window and only feeds the metrics sums.
     """
     days = _daily_indicator_rows(daily_summary(bars)).withColumn("ret", daily_return())
+    overflowed = F.col("volume").isNull() & (F.col("volumes") > 0)
     per_key = days.groupBy(*KEY).agg(
-        F.sum("volume").alias("total_volume"),
+        F.when(~F.bool_or(overflowed), F.try_sum("volume")).alias("total_volume"),
         F.max("high").cast("double").alias("max_high"),
         F.min("low").cast("double").alias("min_low"),
         F.min("first_ts").alias("first_time"),
@@ -310,8 +314,8 @@ def intraday_volume_profile(bars: DataFrame) -> DataFrame:
         "ticker",
         F.to_date("ts").alias("day"),
         F.substring(render_wire_time("ts"), 12, 5).alias("minute_of_day"),
-    ).agg(F.sum("volume").alias("minute_volume"))
-    day_volume = F.sum("minute_volume").over(Window.partitionBy("ticker", "day"))
+    ).agg(F.try_sum("volume").alias("minute_volume"))
+    day_volume = F.try_sum("minute_volume").over(Window.partitionBy("ticker", "day"))
     shares = per_minute.select(
         "ticker",
         "minute_of_day",

@@ -28,6 +28,7 @@ from tickvault.functions.percent import growth, price_range_percent
 from tickvault.functions.timefmt import epoch_seconds, parse_wire_time, week_monday
 from tickvault.operators.joins import join_dimension
 from tickvault.schemas import KEY, METRIC_COLUMNS
+from tickvault.session import checkpointed
 
 
 def keyed_bars(bars: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def latest(value: str, ts: str = "ts") -> Column:
 
 def extremes_aggs() -> list[Column]:
     return [
-        F.sum("volume").alias("total_volume"),
+        F.try_sum("volume").alias("total_volume"),
         F.max("high").cast("double").alias("max_high"),
         F.min("low").cast("double").alias("min_low"),
     ]
@@ -81,7 +82,7 @@ def end_aggs() -> list[Column]:
 
 
 def volume_extremes(bars: DataFrame) -> DataFrame:
-    """Per key: total volume, highest high and lowest low.
+    """Per key: total volume (null if it exceeds 64 bits), highest high and lowest low.
 
     Null key parts form groups of their own; bars without a valid time count.
     """
@@ -143,7 +144,7 @@ def continued_metrics(bars: DataFrame, trade_bars: DataFrame, profiles: DataFram
     bar count, with the company type of the ticker's row in ``profiles``.
     """
     archived = keyed_bars(bars)
-    ends = archived.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.max("ts").alias("archived_to"))
+    ends = checkpointed(archived.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.max("ts").alias("archived_to")))
     newer = join_dimension(trade_bars, ends, "ticker").where("archived_to is null or minute > archived_to")
     types = profiles.select("ticker", F.col("companyType").alias("company_type"))
     continued = join_dimension(newer, types, "ticker").withColumn("ts", F.col("minute")).select(*archived.columns)
@@ -173,8 +174,11 @@ def metrics_preview(metrics: DataFrame, n: int = 35) -> DataFrame:
 
 
 def show_metrics_preview(metrics: DataFrame, n: int = 35) -> DataFrame:
-    """Print the first ``n`` rows in key order, values untruncated."""
-    preview = metrics_preview(metrics, n)
+    """Print the first ``n`` rows in key order, values untruncated, and return them.
+
+    They are kept, so that using the result doesn't compute the metrics again.
+    """
+    preview = checkpointed(metrics_preview(metrics, n)).orderBy(*KEY)
     preview.show(n, truncate=False)
     return preview
 
@@ -200,7 +204,7 @@ def company_type_rollup(metrics: DataFrame) -> DataFrame:
     """Per company type: distinct tickers, summed volume and mean growth."""
     return metrics.groupBy("company_type").agg(
         F.count_distinct("ticker").alias("tickers"),
-        F.sum("total_volume").alias("total_volume"),
+        F.try_sum("total_volume").alias("total_volume"),
         F.avg("growth").alias("mean_growth"),
     )
 
@@ -303,6 +307,6 @@ def industry_rollup(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     tagged = join_dimension(metrics, profiles.select("ticker", "industry"), "ticker", "left")
     return tagged.groupBy("industry").agg(
         F.count_distinct("ticker").alias("tickers"),
-        F.sum("total_volume").alias("total_volume"),
+        F.try_sum("total_volume").alias("total_volume"),
         F.avg("growth").alias("mean_growth"),
     )

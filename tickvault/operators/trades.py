@@ -53,7 +53,7 @@ def minute_aggs() -> list[Column]:
         F.max("averagePrice").alias("high"),
         F.min("averagePrice").alias("low"),
         F.max_by(price, F.struct("ts", price.isNotNull(), price)).alias("close"),
-        F.sum("volume").alias("volume"),
+        F.try_sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ]
 
@@ -70,7 +70,7 @@ def bars_from_trades(trades: DataFrame) -> DataFrame:
 
 
 def flow_aggs() -> list[Column]:
-    return [F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume")]
+    return [F.count(F.lit(1)).alias("trades"), F.try_sum("volume").alias("volume")]
 
 
 def investor_flow(trades: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from tickvault.session import remembered
 
 # Formats written as files by Spark itself rather than through a connector.
 FILE_FORMATS = {"parquet", "json", "orc", "csv"}
+# Rows of a micro-batch that the console view prints.
+CONSOLE_ROWS = 20
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -104,13 +106,21 @@ def start_console_sink(
     name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
-    num_rows: int = 20,
+    num_rows: int = CONSOLE_ROWS,
 ) -> StreamingQuery:
-    """Print the first ``num_rows`` rows of each micro-batch; only these reach the driver."""
+    """Print the first ``num_rows`` rows of each micro-batch, and how many more it holds.
+
+    Only the printed rows and that number reach the driver.
+    """
 
     def show_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        total = batch.count()
         print(f"Batch {batch_id}")
         batch.show(num_rows, truncate=False)
+        if total > num_rows:
+            print(f"{total - num_rows} more rows of batch {batch_id} are not shown")
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(show_batch).option("checkpointLocation", checkpoint_dir)
     if name:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.operators.messages import flatten_records
 from tickvault.schemas import BAR_RECORD, TRADE_RECORD
-from tickvault.sinks.files import start_archive_sink, start_console_sink, start_index_append
+from tickvault.sinks.files import CONSOLE_ROWS, start_archive_sink, start_console_sink, start_index_append
 from tickvault.sources.topics import TopicSpec, read_topic
 
 
@@ -55,11 +55,12 @@ def start_bar_ingest(
 
 @dataclass(frozen=True)
 class TickIngestTargets:
-    """Where the trade ingest writes: the index and each query's checkpoint."""
+    """Where the trade ingest writes: the index, each query's checkpoint, and rows shown per batch."""
 
     index_dir: str
     index_checkpoint: str
     console_checkpoint: str | None = None
+    console_rows: int = CONSOLE_ROWS
 
 
 def start_tick_ingest(
@@ -86,6 +87,7 @@ def start_tick_ingest(
                     targets.console_checkpoint,
                     available_now=available_now,
                     processing_time=processing_time,
+                    num_rows=targets.console_rows,
                 )
             )
         except Exception as exc:
