@@ -31,7 +31,7 @@ PARTS = 10**9
 #: Different terms that a task gathers before it hands on their counts.
 TERMS_HELD = 1 << 20
 #: Counts (terms times sources) that one block of a vocabulary holds.
-BLOCK_COUNTS = 1 << 22
+BLOCK_COUNTS = 1 << 16
 
 #: Lower case for A-Z, and a space for every other ASCII character but letters.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
