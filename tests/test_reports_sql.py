@@ -67,6 +67,9 @@ CASES = {
     "basket_index": (reports.basket_index, market_sql.BASKET_INDEX_SQL),
     "trade_tape": (reports.trade_tape, market_sql.TRADE_TAPE_SQL),
     "lost_trades_report": (reports.lost_trades_report, market_sql.LOST_TRADES_SQL),
+    "feed_reconciliation": (reports.feed_reconciliation, market_sql.FEED_RECONCILIATION_SQL),
+    "price_impact": (reports.price_impact, market_sql.PRICE_IMPACT_SQL),
+    "restated_metrics": (reports.restated_metrics, market_sql.RESTATED_METRICS_SQL),
     "company_type_history": (maintenance.company_type_history, market_sql.COMPANY_TYPE_HISTORY_SQL),
 }
 

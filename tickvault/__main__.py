@@ -23,6 +23,7 @@ from tickvault.plans.publish import publish_metrics
 from tickvault.session import build_session
 from tickvault.sinks.files import CONSOLE_ROWS
 from tickvault.sources import bar_topic, read_archive, trade_topic
+from tickvault.streaming.backlog import BacklogTargets, ingest_backlog
 from tickvault.streaming.ingest import SinkFailure, TickIngestTargets, await_all, start_concurrent_ingest
 
 
@@ -56,17 +57,20 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("--table-format", help="connector of a keyed database table to write as well")
     publish.add_argument("--table-option", action="append", default=[], help="connector setting key=value")
     ingest = commands.add_parser("ingest", help="archive bars and index trades as they arrive")
-    ingest.add_argument("location", help="Kafka servers, or a folder with --kind folder that holds the topics' folders")
-    ingest.add_argument("archive_dir")
-    ingest.add_argument("index_dir")
-    ingest.add_argument("checkpoint_dir")
-    ingest.add_argument("--kind", choices=["kafka", "folder"], default="kafka")
-    ingest.add_argument("--bars", default="bars", help="name of the bar topic")
-    ingest.add_argument("--trades", default="trades", help="name of the trade topic")
     ingest.add_argument("--from", dest="start", choices=["latest", "earliest"], default="latest")
-    ingest.add_argument("--reader-option", action="append", default=[], help="Kafka reader setting key=value")
     ingest.add_argument("--console-rows", type=int, default=CONSOLE_ROWS, help="rows of each batch of trades to print")
     ingest.add_argument("--until-now", action="store_true", help="stop when what is there has been read")
+    backlog = commands.add_parser("backlog", help="work off all that both topics hold, in batches of limited size")
+    backlog.add_argument("batch_messages", type=int, help="most messages in a batch")
+    for command in (ingest, backlog):
+        command.add_argument("location", help="Kafka servers, or a folder with --kind folder that holds the topics' folders")
+        command.add_argument("archive_dir")
+        command.add_argument("index_dir")
+        command.add_argument("checkpoint_dir")
+        command.add_argument("--kind", choices=["kafka", "folder"], default="kafka")
+        command.add_argument("--bars", default="bars", help="name of the bar topic")
+        command.add_argument("--trades", default="trades", help="name of the trade topic")
+        command.add_argument("--reader-option", action="append", default=[], help="Kafka reader setting key=value")
     compact = commands.add_parser("compact", help="rewrite the JSON archive as dated Parquet")
     compact.add_argument("archive_dir")
     compact.add_argument("out_dir")
@@ -95,12 +99,16 @@ def main(argv: list[str] | None = None) -> int:
             table_format=args.table_format,
             table_options=settings(args.table_option),
         )
-    elif args.command == "ingest":
+    elif args.command in ("ingest", "backlog"):
         place = lambda topic: args.location if args.kind == "kafka" else f"{args.location.rstrip('/')}/{topic}"
         bars, trades = (
-            replace(make(args.kind, place(name), name, args.start), options=settings(args.reader_option))
+            replace(make(args.kind, place(name), name), options=settings(args.reader_option))
             for make, name in ((bar_topic, args.bars), (trade_topic, args.trades))
         )
+        if args.command == "backlog":
+            ingest_backlog(spark, bars, trades, BacklogTargets(args.archive_dir, args.index_dir, args.checkpoint_dir), args.batch_messages)
+            return 0
+        bars, trades = (replace(topic, starting_offsets=args.start) for topic in (bars, trades))
         checkpoint = args.checkpoint_dir.rstrip("/")
         targets = TickIngestTargets(args.index_dir, f"{checkpoint}/trades", f"{checkpoint}/console", args.console_rows)
         try:

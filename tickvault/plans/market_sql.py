@@ -9,6 +9,7 @@ from tickvault.plans.report_sql import (
     _METRIC_SELECT,
     _SUMMARY_COLUMNS,
     _TS,
+    BAR_FIELD_TYPES,
     BARS_FROM_TRADES_SQL,
     TRADE_FIELD_TYPES,
     _decoded,
@@ -113,3 +114,61 @@ s AS (SELECT ticker, company_type, {_SUMMARY_COLUMNS}
       WHERE ticker IS NOT NULL AND company_type IS NOT NULL GROUP BY ticker, company_type)
 SELECT {_METRIC_SELECT} FROM s
 """
+
+_TRADES = f"""SELECT *, {_TS} AS ts FROM (SELECT DISTINCT {_TRADE_COLUMNS} FROM trade_log) WHERE ticker IS NOT NULL AND {_TS} IS NOT NULL"""
+
+FEED_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT ticker, date_trunc('minute', {_TS}) AS minute, max(high) AS high, min(low) AS low, max(volume) AS volume
+           FROM bar_archive WHERE ticker IS NOT NULL AND {_TS} IS NOT NULL GROUP BY ALL),
+t AS (SELECT ticker, date_trunc('minute', ts) AS minute, max(averagePrice) AS top, min(averagePrice) AS bottom, sum(volume) AS volume
+      FROM ({_TRADES}) GROUP BY ALL)
+SELECT coalesce(b.ticker, t.ticker) AS ticker, CAST(coalesce(b.minute, t.minute) AS DATE) AS day,
+       count(b.minute) AS bar_minutes, count(t.minute) AS trade_minutes,
+       count(*) FILTER (b.minute = t.minute) AS shared_minutes,
+       count(*) FILTER (top > high OR bottom < low) AS price_conflicts,
+       CAST(sum(b.volume) FILTER (b.minute = t.minute) AS BIGINT) AS bar_volume,
+       CAST(sum(t.volume) FILTER (b.minute = t.minute) AS BIGINT) AS trade_volume
+FROM b FULL JOIN t ON b.ticker = t.ticker AND b.minute = t.minute GROUP BY 1, 2
+"""
+
+PRICE_IMPACT_SQL = f"""
+WITH t AS (SELECT *, ts::DATE AS day FROM ({_TRADES}) WHERE averagePrice > 0),
+s AS (SELECT ticker, day, ts, avg(averagePrice) AS price, max(ts) OVER (PARTITION BY ticker, day) AS closes
+      FROM t GROUP BY ticker, day, ts),
+m AS (SELECT t.*, CAST(minutes AS INTEGER) AS minutes, ts + to_minutes(minutes) AS due FROM t, unnest([1, 5, 30]) AS u(minutes))
+SELECT minutes, investorType, orderType, count(*) AS trades, avg((price / averagePrice - 1) * 100) AS mean_move
+FROM m ASOF JOIN s ON m.ticker = s.ticker AND m.day = s.day AND m.due >= s.ts
+WHERE closes >= due GROUP BY ALL
+"""
+
+RESTATED_METRICS_SQL = f"""
+WITH {_decoded("bar_messages", BAR_FIELD_TYPES)},
+l AS (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) + INTERVAL 7 HOUR AS local FROM dec),
+x AS (SELECT local, unnest(records) AS r FROM l),
+b AS (SELECT local, r.ticker AS ticker, r."companyType" AS company_type, r.volume AS volume, r.high AS high, r.low AS low,
+             {_TS.replace("time,", 'r."time",')} AS ts FROM x),
+r AS (SELECT run_at FROM (SELECT unnest(generate_series(date_trunc('week', min(local)) + INTERVAL '5 days 10 hours 25 minutes',
+                                      max(local) + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS run_at FROM l)
+      WHERE run_at > (SELECT min(local) FROM l))
+SELECT run_at, ticker, company_type,
+       CAST(sum(volume) FILTER (local < run_at) AS BIGINT) AS published_volume, CAST(sum(volume) AS BIGINT) AS volume,
+       max(high) FILTER (local < run_at) AS published_high, max(high) AS high,
+       min(low) FILTER (local < run_at) AS published_low, min(low) AS low,
+       sum(volume) FILTER (local < run_at) IS DISTINCT FROM sum(volume)
+         OR max(high) FILTER (local < run_at) IS DISTINCT FROM max(high)
+         OR min(low) FILTER (local < run_at) IS DISTINCT FROM min(low) AS changed
+FROM b JOIN r ON ts < date_trunc('week', run_at)
+WHERE ticker IS NOT NULL AND company_type IS NOT NULL GROUP BY run_at, ticker, company_type
+"""
+
+VOLUME_SPIKE_ALERTS_SQL = f"""
+WITH {_decoded("tick_messages", TRADE_FIELD_TYPES)},
+u AS (SELECT ticker, avg(volume) AS usual_volume FROM (SELECT DISTINCT time, open, high, low, close, volume, ticker, companyType FROM bar_archive)
+      WHERE volume > 0 GROUP BY ticker),
+x AS (SELECT DISTINCT unnest(records) AS r FROM dec),
+v AS (SELECT r.ticker AS ticker, r.volume AS volume, {_TS.replace("time,", 'r."time",')} AS ts FROM x),
+s AS (SELECT ticker, date_trunc('minute', ts) AS minute, ts, sum(sum(volume)) OVER (PARTITION BY ticker, date_trunc('minute', ts) ORDER BY ts) AS so_far
+      FROM v WHERE volume > 0 AND ts IS NOT NULL GROUP BY ticker, ts)
+SELECT ticker, minute, min(ts) FILTER (so_far >= 5 * usual_volume) AS alert_time, CAST(max(so_far) AS BIGINT) AS volume, usual_volume
+FROM s JOIN u USING (ticker) GROUP BY ticker, minute, usual_volume HAVING max(so_far) >= 5 * usual_volume
+"""

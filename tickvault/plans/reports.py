@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.timefmt import parse_wire_time, render_wire_time
 from tickvault.operators import (
     closes,
+    feeds,
     forecast,
     indicators,
     messages,
@@ -404,3 +405,18 @@ def lost_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast of each ticker's next daily close, with its error on held-out days."""
     return forecast.next_close_forecast(_bars(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the archived bars agree with the trades received for the same minutes."""
+    return feeds.reconcile_feeds(_bars(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far prices move after trades of each investor segment and side."""
+    return feeds.price_impact(_trades(spark, tables_dir))
+
+
+def restated_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of every weekly metrics run beside what they are with later bars."""
+    return feeds.restated_metrics(read_table(spark, tables_dir, "bar_messages"))

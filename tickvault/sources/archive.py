@@ -27,9 +27,10 @@ def recovered_dir(path: str) -> str:
 def read_archive(spark: SparkSession, path: str, schema: T.StructType = BAR_RECORD) -> DataFrame:
     """The JSON-lines bar archive as a batch table with the fixed bar schema, recovered bars included."""
     reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
-    bars = reader.json(path)
-    recovered = recovered_dir(path)
-    return bars.unionByName(reader.json(recovered)) if path_exists(spark, recovered) else bars
+    bars, recovered = reader.json(path), recovered_dir(path)
+    if not path_exists(spark, recovered):
+        return bars
+    return bars.unionByName(reader.option("recursiveFileLookup", "true").json(recovered))
 
 
 def read_bar_csv(spark: SparkSession, path: str, schema: T.StructType = BAR_RECORD) -> DataFrame:
