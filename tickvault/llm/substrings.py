@@ -33,14 +33,14 @@ ANCHOR_BYTES = 24
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 #: Bytes that are worked on at once, and the low bits that hold a place among them.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 PLACE = np.uint64((1 << 23) - 1)
 #: Bytes of text whose anchors make up one bucket, and one range.
-BUCKET_BYTES, RANGE_BYTES = 1 << 26, 1 << 23
+BUCKET_BYTES, RANGE_BYTES = 1 << 25, 1 << 23
 #: Anchors, and passages, that a task gathers before it hands them on.
-ANCHORS_HELD, PASSAGES_HELD = 1 << 21, 1 << 18
+ANCHORS_HELD, PASSAGES_HELD = 1 << 20, 1 << 17
 #: Suffixes that are sorted at once.
-SUFFIXES_SORTED = 1 << 20
+SUFFIXES_SORTED = 1 << 19
 #: Texts that splitters are taken from, about.
 SAMPLED_TEXTS = 2000
 #: Bits of an anchor's hash that are sent; the rest is its bucket.
