@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from base64 import b32encode
 
 import numpy as np
@@ -36,6 +37,32 @@ def test_broken_pages_have_no_text(page):
     assert html.main_text(page).strip("<p=\"ahref \n") == ""
 
 
+def test_article_paragraphs_with_links_stay():
+    linked = "See the full report of the commission."
+    page = f"<article><p>{PARAGRAPH}</p><p>See the <a href=x>full report of the commission</a>.</p></article>"
+    assert html.main_text(page) == f"{PARAGRAPH}\n\n{linked}"
+
+
+def test_page_in_a_language_without_known_stop_words():
+    # Made-up Russian text.
+    russian = "Это обычный абзац страницы, в котором рассказано о погоде и о том, что будет завтра в городе и области."
+    menu = "<div><a href=1>Первая страница</a> <a href=2>Вторая страница</a></div>"
+    assert html.main_text(f"<body>{menu}<p>{russian}</p><p>{russian}</p>{menu}</body>") == f"{russian}\n\n{russian}"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", "</b></div>", '<a ">', '">" <a ', "<div>", "<", "<!--", "<svg><"])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    def seconds(size):
+        page = f"<p>{PARAGRAPH}</p>" + part * (size // len(part))
+        start = time.process_time()
+        html.main_text(page)
+        html.main_text(page + ">")
+        return time.process_time() - start
+
+    # Sixteen times the length would take 256 times as long if it grew with the square.
+    assert seconds(800_000) < 60 * max(seconds(50_000), 0.02)
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(3, "http://a/\r\nX: y", "same"), (1, None, "same"), (2, "http://b", "é" * 200_000), (4, "http://c", None), (5, "", ""), (3, "u", "same")]

@@ -1,13 +1,15 @@
 """Main text of web pages by two passes of block rules.
 
-The first pass classifies each block of text by itself: many links make it boilerplate, enough
-length and enough stop words make it content, and short blocks stay open. The second pass
-gives open blocks the label of the nearest decided block of the same page region.
+The first pass classifies each block of text by itself: almost nothing but links makes it boilerplate, enough
+length and enough stop words make it content, and short blocks and those with many links stay open. The second pass
+gives open blocks the label of the nearest decided block of the same page region. On pages in
+languages whose stop words aren't known, length and links decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -52,17 +54,28 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 SHORT_BLOCK = 70
-LINK_DENSITY = 0.3
+#: Above the first share of link text a block is open, and above the second it is links alone.
+LINK_DENSITY, MOST_LINKS = 0.3, 0.8
 STOP_WORD_DENSITY = 0.15
+#: A page with fewer stop words than this is in a language that ``STOP_WORDS`` doesn't cover.
+KNOWN_LANGUAGE_DENSITY = 0.05
 
-#: A comment, an element whose content is no text, or a tag with its name and attributes.
-MARKUP = regex.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[/!?a-z][^>]*>",
-    regex.DOTALL | regex.IGNORECASE,
-)
+
+
+def markup(attributes: str) -> regex.Pattern:
+    """A comment, an element whose content is no text, or a tag with its name and attributes."""
+    return regex.compile(
+        r"<!--.*?(?:-->|\Z)"
+        r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+        rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{attributes})>"
+        r"|<[/!?][^>]*>",
+        regex.DOTALL | regex.IGNORECASE,
+    )
+
+
+MARKUP = markup(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+")
+#: The same without quotes: a tag ends at the next closing bracket.
+UNQUOTED_MARKUP = markup(r"[^>]*+")
 NAMES = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.IGNORECASE)
 NAME_WORD = regex.compile(r"[a-z]+")
 WORD = regex.compile(r"\p{L}+")
@@ -78,19 +91,45 @@ class Block:
     in_content: bool
     boilerplate: bool
     heading: bool
+    listed: bool
+
+    def __post_init__(self) -> None:
+        words = WORD.findall(self.text.lower())
+        self.words, self.stop_words = len(words), sum(map(STOP_WORDS.__contains__, words))
 
-    def label(self) -> bool | None:
-        """Whether the block is main text, or None if it can't say by itself."""
-        if self.boilerplate or self.link_chars > LINK_DENSITY * len(self.text):
+    def label(self, known_language: bool) -> bool | None:
+        """Whether the block is main text, or None if it can't say by itself.
+
+        Links alone are boilerplate outside of articles, and in lists. Stop words count in known languages only.
+        """
+        only_links = self.link_chars > MOST_LINKS * len(self.text)
+        if self.boilerplate or only_links and (self.listed or not self.in_content):
             return False
-        if self.heading or len(self.text) < SHORT_BLOCK:
+        if self.heading or len(self.text) < SHORT_BLOCK or self.link_chars > LINK_DENSITY * len(self.text):
             return None
-        words = WORD.findall(self.text.lower())
-        if sum(map(STOP_WORDS.__contains__, words)) >= STOP_WORD_DENSITY * len(words) > 0:
+        if not known_language or self.stop_words >= STOP_WORD_DENSITY * self.words > 0:
             return True
         return None if self.in_content else False
 
 
+def markup_of(html: str) -> Iterator[regex.Match]:
+    """Tags, comments and elements without text, in order.
+
+    The time is in proportion to the page's length: no tag is looked for after the last closing bracket, and
+    once a tag's quotes swallow the rest of the page, quotes no longer count.
+    """
+    at, last, pattern = html.find("<"), html.rfind(">"), MARKUP
+    while at >= 0:
+        match = None
+        if at < last or html.startswith("<!--", at):
+            match = pattern.match(html, at)
+            if match is None and pattern is MARKUP and (match := UNQUOTED_MARKUP.match(html, at)):
+                pattern = UNQUOTED_MARKUP
+        if match:
+            yield match
+        at = html.find("<", match.end() if match else at + 1)
+
+
 def is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
     """Whether an element's name or attributes mark it as something around the main text."""
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_content:
@@ -105,6 +144,7 @@ def blocks_of(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded."""
     blocks: list[Block] = []
     pieces: list[str] = []
+    open_counts: Counter[str] = Counter()
     # Open elements: name, whether boilerplate, whether main content, region.
     open_tags, regions, linked, in_link, at = [("", False, False, 0)], 0, 0, False, 0
 
@@ -113,7 +153,7 @@ def blocks_of(html: str) -> list[Block]:
         if text := " ".join("".join(pieces).split()):
             _, boilerplate, content, region = open_tags[-1]
             heading = any(name in HEADINGS for name, *_ in open_tags[-3:])
-            blocks.append(Block(text, linked, region, content, boilerplate, heading))
+            blocks.append(Block(text, linked, region, content, boilerplate, heading, open_tags[-1][0] == "li"))
         pieces.clear()
         linked = 0
 
@@ -123,7 +163,7 @@ def blocks_of(html: str) -> list[Block]:
             pieces.append(unescape(text))
             linked += len(pieces[-1]) if in_link else 0
 
-    for match in MARKUP.finditer(html):
+    for match in markup_of(html):
         add(html[at : match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
@@ -137,18 +177,22 @@ def blocks_of(html: str) -> list[Block]:
         if not tag or tag in VOID_TAGS or match["attributes"].endswith("/"):
             continue
         if match["end"]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
-            if depth:
-                del open_tags[depth:]
+            while open_counts[tag]:
+                closed, *_ = open_tags.pop()
+                open_counts[closed] -= 1
+                if closed == tag:
+                    break
         elif tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS:
             if tag == open_tags[-1][0] and tag in ("p", "li", "td", "tr", "dd", "dt"):
                 open_tags.pop()  # their end tags may be left out
+                open_counts[tag] -= 1
             _, boilerplate, content, region = open_tags[-1]
             boilerplate = boilerplate or is_boilerplate(tag, match["attributes"], content)
             if tag in CONTENT_TAGS:
                 regions += 1
                 content, region = True, regions
             open_tags.append((tag, boilerplate, content, region))
+            open_counts[tag] += 1
     add(html[at:])
     close_block()
     return blocks
@@ -157,7 +201,9 @@ def blocks_of(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, two line ends between them."""
     blocks = blocks_of(html or "")
-    labels = [block.label() for block in blocks]
+    words, stop_words = (sum(getattr(block, c) for block in blocks) for c in ("words", "stop_words"))
+    known_language = stop_words >= KNOWN_LANGUAGE_DENSITY * words
+    labels = [block.label(known_language) for block in blocks]
     kept = []
     # For each block, the nearest decided one on either side: its distance and label.
     before, after = [None] * len(blocks), [None] * len(blocks)
