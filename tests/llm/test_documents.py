@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -60,6 +61,32 @@ def test_encoding_equals_the_tokenizers_library(docs, empty):
     assert bpe.encode_documents(empty).count() == 0
 
 
+def test_encoding_of_letters_that_grow_in_lower_case():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    library, encoder, draw = Tokenizer.from_file(path), bpe.Encoder(path), np.random.default_rng(1)
+    for _ in range(3000):
+        text = "".join(draw.choice([*"İIab ,ÅΣ\u0307\u0301\u0323\u094d\u0345"], 12))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, ascii(text)
+
+
+def test_packing_takes_very_long_white_space(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_200_000]
+    tokens = packing.token_ids(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE))
+    assert [encoding.decode(np.frombuffer(r["ids"], "<u2").tolist()) for r in tokens] == texts
+    assert packing.encode_text(encoding, "x" * 600_000 + " y") == encoding.encode_ordinary("x" * 600_000 + " y")
+
+
+def test_carried_columns_may_have_any_name(docs):
+    names = ["doc_id", "added", "component", "first_starts", "copy_number", "owner"]
+    rows = docs.select("doc_id", "text", *(F.lit(name).alias(name) for name in names[1:]))
+    for operator in (identifiers.find_identifiers, simhash.near_duplicates, repeats.remove_repeats):
+        found = operator(rows, carry=names).collect()
+        assert len(found) == len(TEXTS) + 1
+        assert all(r["added"] == "added" and r["first_starts"] == "first_starts" for r in found)
+
+
 def test_packing_loses_no_token(docs, empty):
     tokens = packing.token_ids(docs)
     whole = {r["doc_id"]: np.frombuffer(r["ids"], "<u2") for r in tokens.collect()}

@@ -27,8 +27,8 @@ from tickvault.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
-#: Words whose encoding a Python worker remembers; the store is emptied when full.
-REMEMBERED_WORDS = 500_000
+#: Pieces, and words in them, whose encoding a Python worker remembers; a full store is emptied.
+REMEMBERED_WORDS = 250_000
 #: Longer pieces (characters) are rarely seen twice.
 LONGEST_REMEMBERED = 64
 
@@ -61,6 +61,7 @@ class Encoder(dict):
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.remembered = remembered
+        self.words: dict[str, bytes] = {}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.strings = {i: s for s, i in (vocabulary | self.special).items()}
@@ -97,6 +98,19 @@ class Encoder(dict):
                 heappush(queue, r * size + left)
         return [i for i in ids if i >= 0]
 
+    def word_ids(self, word: str) -> bytes:
+        """Ids of one word in normal form, which must not be normalised again."""
+        entry = self.words.get(word)
+        if entry is None:
+            data = word.encode("utf-8", "replace")
+            ids = self.merge([self.inner[b] for b in data[:-1]] + [self.final[data[-1]]])
+            entry = array("I", ids).tobytes()
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self.words) >= self.remembered:
+                    self.words.clear()
+                self.words[word] = entry
+        return entry
+
     def __missing__(self, piece: str) -> bytes:
         if "<|" in piece and len(parts := self.split_special.split(piece)) > 1:
             return b"".join(
@@ -108,13 +122,7 @@ class Encoder(dict):
         lower = piece.lower() if piece.isascii() else "".join(
             map(str.lower, unicodedata.normalize("NFC", piece))
         )
-        words = WORDS.findall(lower)
-        if words == [piece]:
-            data = piece.encode("utf-8", "replace")
-            ids = self.merge([self.inner[b] for b in data[:-1]] + [self.final[data[-1]]])
-            entry = array("I", ids).tobytes()
-        else:
-            entry = b"".join([self[word] for word in words])
+        entry = b"".join(map(self.word_ids, WORDS.findall(lower)))
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= self.remembered:
                 self.clear()

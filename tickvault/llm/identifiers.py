@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.tables import keep
+from tickvault.llm.tables import keep, with_columns_aside
 from tickvault.session import read_table
 
 #: A run that can't succeed from its start can't from any later place either, so each pattern
@@ -40,6 +40,9 @@ ROUNDS = 3
 LEAST_KNOWN = 5
 LEAST_TRUST = 0.8
 
+#: Names that columns have on the way to the result.
+INNER_COLUMNS = ("added", "owner", "owner_text")
+
 MATCH = "struct<value: string, start: int, end: int>"
 SPAN = "struct<start: int, kind_order: int, end: int, kind: string>"
 
@@ -146,6 +149,9 @@ def find_identifiers(docs: DataFrame, carry: Iterable[str] = ("doc_id",)) -> Dat
     kind: what the fixed rules find in the whole text, and the same with what trusted patterns
     add. A null or empty text has neither. Repeated rows stay and have equal spans.
     """
+    carry = [*carry]
+    if any(c.lower() in INNER_COLUMNS for c in carry):
+        return with_columns_aside(find_identifiers, docs, carry, INNER_COLUMNS)
     text = F.coalesce("text", F.lit(""))
     values = keep(labelled_values(docs.select("doc_id", text.alias("text"))))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1

@@ -145,13 +145,13 @@ def find_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEIGHB
 
     Returns query_id, rank, vec_id and score, nearest first, ties by smaller vec_id. Vectors that
     are null, all zero or hold a null or non-finite component take no part; vectors are
-    compared with those of their own length. Rows with the query's own vec_id are no candidates.
+    compared with those of their own length. A vec_id is searched for once, however many rows have it. Rows with the query's own vec_id are no candidates.
     A query whose buckets hold fewer than ``count`` rows is searched for among all rows.
     """
     vectors = embeddings.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     found = keep(nearest(vectors, queries, count))
     full = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
     rest = queries.join(full, "vec_id", "left_anti")

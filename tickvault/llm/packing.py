@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ PAD_ID = 50256
 #: The rank file's split pattern.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White-space runs from this length on are encoded in parts.
+LONG_SPACE_CHARS = 500_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE_CHARS},}}")
+
 PACKED = "input_ids binary, segment_ends array<int>, position_ids binary, doc_ids array<long>, doc_offsets array<long>"
 
 
@@ -41,13 +46,31 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a whole text.
+
+    The tokenizer fails on runs of about a million white-space characters, so long ones are cut out.
+    As the pattern has it, a run is a word of its own but for its last character, which goes with what follows.
+    """
+    ids, at = [], 0
+    if len(text) < LONG_SPACE_CHARS:
+        return encoding.encode_ordinary(text)
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        for start in range(run.start(), end, LONG_SPACE_CHARS):
+            ids += encoding.encode_ordinary(text[start : min(end, start + LONG_SPACE_CHARS)])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_ids(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """doc_id and ``ids`` (little-endian uint16) of each whole text; a null text has none."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
     def encode(rows: pa.RecordBatch) -> list[pa.Array]:
-        encode_text = load_encoding(path).encode_ordinary
-        ids = [np.array(encode_text(text or ""), "<u2").tobytes() for text in rows["text"].to_pylist()]
+        encoding = load_encoding(path)
+        ids = [np.array(encode_text(encoding, text or ""), "<u2").tobytes() for text in rows["text"].to_pylist()]
         return [pa.array(ids, pa.binary())]
 
     return map_texts(docs, encode, "ids binary")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickvault.llm.tables import keep, map_texts
+from tickvault.llm.tables import keep, map_texts, with_columns_aside
 from tickvault.session import read_table
 
 WINDOW_WORDS = 20
@@ -43,6 +43,9 @@ INVERSE_STEP = pow(STEP, -1, 1 << 64)
 #: Low bits that hold an anchor's place while the smallest hash is looked for.
 PLACE = np.uint64((1 << 28) - 1)
 
+#: Names that columns have on the way to the result.
+INNER_COLUMNS = ("copy_number", "first_starts", "owner_unnamed", "owner_major", "owner_minor")
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, unchanged."""
@@ -178,6 +181,9 @@ def remove_repeats(
     words, and one shorter than a window is kept whole. A text repeated under one
     doc_id counts as one document: each row keeps what the other keeps.
     """
+    carry = [*carry]
+    if any(c.lower() in INNER_COLUMNS for c in carry):
+        return with_columns_aside(lambda d, c: remove_repeats(d, window_words, c), docs, carry, INNER_COLUMNS)
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window_words))
     docs = told_apart(docs)
     text_hash, doc_id = F.xxhash64("text"), F.col("doc_id").cast("long")
@@ -231,7 +237,6 @@ def remove_repeats(
             texts.append(b" ".join(compress(words, stays.tolist())).decode("utf-8", "surrogatepass"))
         return [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
 
-    carry = [*carry]
     joined = docs.select(*dict.fromkeys([*carry, "doc_id", "text", "copy_number"])).join(
         firsts, [part == F.col(f"owner_{name}") for name, part in owner.items()], "left"
     )

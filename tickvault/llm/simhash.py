@@ -181,7 +181,7 @@ def near_duplicates(
         found = [fingerprint(text, shingle_words) for text in rows["text"].to_pylist()]
         return [pa.array(np.array(found, np.uint64).view(np.int64))]
 
-    carry = [*carry]
+    carry = [c for c in carry if c.lower() not in ("code", "component", "component_id")]
     marked = keep(map_texts(docs, codes, "code long", dict.fromkeys([*carry, "doc_id"])))
     nodes = keep(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(fingerprint_links(nodes.select("code"), max_distance))

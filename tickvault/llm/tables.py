@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickvault.session import shared_dir
+from tickvault.session import checkpointed
 
 #: Rows handed to Python code at a time; long texts make small batches necessary.
 ROWS_PER_STEP = 256
@@ -43,12 +43,14 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def keep(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared checkpoint folder and read from there.
+def with_columns_aside(
+    operator: Callable[[DataFrame, list[str]], DataFrame], docs: DataFrame, carry: Iterable[str], inner: Iterable[str]
+) -> DataFrame:
+    """``operator(docs, carry)``, with other names meanwhile for carried columns named like its ``inner`` ones."""
+    names = {c: f"carried_{i}_{c}" for i, c in enumerate(carry) if c.lower() in inner}
+    found = operator(docs.withColumnsRenamed(names), [names.get(c, c) for c in carry])
+    return found.withColumnsRenamed({new: old for old, new in names.items()})
 
-    Later jobs, and tasks that repeat after an executor is lost, start from these files.
-    """
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(frame.sparkSession))
-    return frame.checkpoint()
+
+#: Computes a table once into the shared checkpoint folder, and reads it from there.
+keep = checkpointed
