@@ -29,8 +29,8 @@ def keeping_columns(stage: Stage) -> Stage:
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        others = {c: f"document_{c}" for c in docs.columns if c.lower() not in USED}
-        return stage(spark, docs.withColumnsRenamed(others), sf_dir).toDF(*docs.columns)
+        names = [c if c.lower() in USED else f"document_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
 
     return run_stage
 
