@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bar, bars_df, trade, trades_df
 from tickvault.operators.feeds import price_impact
@@ -13,7 +14,8 @@ from tickvault.session import fresh_dir
 from tickvault.sinks.files import read_index
 from tickvault.sources.archive import read_archive
 from tickvault.sources.topics import TopicSpec
-from tickvault.streaming.alerts import usual_minute_volume, volume_spikes
+from tickvault.sinks.changelog import current_view
+from tickvault.streaming.alerts import start_silence_alerts, usual_minute_volume, volume_spikes
 from tickvault.streaming.backlog import BacklogTargets, in_batches, ingest_backlog
 
 
@@ -65,3 +67,34 @@ def test_price_after_a_trade_is_that_of_the_latest_second(spark):
     assert found.keys() == {(1, "Buy Up"), (1, "Sell Down")}
     assert found[1, "Buy Up"] == (1, pytest.approx(20.0))
     assert found[1, "Sell Down"] == (2, pytest.approx(((120 / 110 - 1) + (120 / 130 - 1)) * 50))
+
+
+def test_silence_is_reported_while_it_lasts_and_again_when_it_ends(spark):
+    folder, log, ck = (fresh_dir(spark, part) for part in ("topic", "log", "ck"))
+    topic = TopicSpec("folder", folder, "trades", starting_offsets="earliest")
+    offsets = iter(range(100))
+
+    def after(*messages):
+        """The alerts after some more messages, given by ticker and exchange time in November 2024."""
+        instant = lambda text: dt.datetime.strptime(f"2024-11-{text}+0700", "%Y-%m-%d %H:%M:%S%z")
+        rows = [(ticker and ticker.encode(), None, "t", 0, next(offsets), instant(text), 0) for ticker, text in messages]
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(folder)
+        start_silence_alerts(spark, topic, log, ck, available_now=True).awaitTermination()
+        utc = lambda c: F.date_format(F.from_utc_timestamp(c, "+07:00"), "dd HH:mm:ss").alias(c)
+        found = current_view(spark, log, ["ticker", "last_message"]).select("ticker", *map(utc, ("last_message", "alert_time", "resumed_at")))
+        return sorted(tuple(r) for r in found.collect())
+
+    # Tuesday the 5th. A's silence spans the midday break; B's next message comes just in time.
+    first = ("A", "05 11:29:00", "05 13:03:00", None)
+    assert after(("A", "05 11:29:00"), ("B", "05 10:00:00"), ("B", "05 10:04:00"), (None, "05 11:29:30"), ("B", "05 13:02:59")) == [
+        ("B", "05 10:04:00", "05 10:08:00", "05 13:02:59")
+    ]
+    assert first in after(("B", "05 13:03:01"))
+    # Nothing is due after 14:26, nor on the weekend that begins on the 9th.
+    ended = after(("A", "05 14:27:00"), ("B", "05 14:28:00"), ("B", "09 10:00:00"), ("A", "11 08:00:00"), ("B", "11 09:19:00"))
+    assert ended == [
+        ("A", "05 11:29:00", "05 13:03:00", "05 14:27:00"),
+        ("A", "11 08:00:00", "11 09:19:00", None),
+        ("B", "05 10:04:00", "05 10:08:00", "05 13:02:59"),
+        ("B", "05 13:03:01", "05 13:07:01", "05 14:28:00"),
+    ]
