@@ -27,11 +27,11 @@ def reconcile_feeds(bars: DataFrame, trades: DataFrame) -> DataFrame:
     from_bars = timed_bars.select(
         "ticker", minute_start("ts").alias("minute"), "high", "low", F.col("volume").alias("bar_volume"),
         F.lit(1).alias("bar"), none("double").alias("price"), none("long").alias("trade_volume"), none("int").alias("trade"),
-    )
+    )
     from_trades = timed_trades(distinct_trades(trades)).select(
         "ticker", minute_start("ts").alias("minute"), *(none("long").alias(c) for c in ("high", "low", "bar_volume")),
         none("int").alias("bar"), F.col("averagePrice").alias("price"), F.col("volume").alias("trade_volume"), F.lit(1).alias("trade"),
-    )
+    )
     minutes = from_bars.unionByName(from_trades).groupBy("ticker", "minute").agg(
         F.max("bar").alias("bar"),
         F.max("trade").alias("trade"),

@@ -160,15 +160,3 @@ SELECT run_at, ticker, company_type,
 FROM b JOIN r ON ts < date_trunc('week', run_at)
 WHERE ticker IS NOT NULL AND company_type IS NOT NULL GROUP BY run_at, ticker, company_type
 """
-
-VOLUME_SPIKE_ALERTS_SQL = f"""
-WITH {_decoded("tick_messages", TRADE_FIELD_TYPES)},
-u AS (SELECT ticker, avg(volume) AS usual_volume FROM (SELECT DISTINCT time, open, high, low, close, volume, ticker, companyType FROM bar_archive)
-      WHERE volume > 0 GROUP BY ticker),
-x AS (SELECT DISTINCT unnest(records) AS r FROM dec),
-v AS (SELECT r.ticker AS ticker, r.volume AS volume, {_TS.replace("time,", 'r."time",')} AS ts FROM x),
-s AS (SELECT ticker, date_trunc('minute', ts) AS minute, ts, sum(sum(volume)) OVER (PARTITION BY ticker, date_trunc('minute', ts) ORDER BY ts) AS so_far
-      FROM v WHERE volume > 0 AND ts IS NOT NULL GROUP BY ticker, ts)
-SELECT ticker, minute, min(ts) FILTER (so_far >= 5 * usual_volume) AS alert_time, CAST(max(so_far) AS BIGINT) AS volume, usual_volume
-FROM s JOIN u USING (ticker) GROUP BY ticker, minute, usual_volume HAVING max(so_far) >= 5 * usual_volume
-"""
