@@ -18,7 +18,7 @@ TURNS = [
     (5, 0, "user", "straße"), (5, None, "user", "hello"),
     (6, 0, None, None), (7, 0, "", ""), (8, 0, "u", "serhello"),
     (-9, 3, "user", "hello"), (-9, 5, "bot", "one"), (70_000, 0, "user", "hello"), (70_000, 1, "bot", "hi there"),
-]
+]
 TURNLESS = [10, 11, 3]
 
 
