@@ -241,6 +241,30 @@ def test_labels_of_known_phones_find_others_and_masks_cover_them(spark):
     assert result[22] == texts[22]
 
 
+def test_words_before_known_phones_become_patterns(spark):
+    # Made-up numbers and secrets; only the words in front of the last ones give them away.
+    texts = [f"Please call me on +1 456 555 2{i:03d} today" for i in range(20)]
+    texts += ["So call me on (0171) 555-2186, please", "Then call me on " + "a1" * 300, "Ordered on 20230105 by me"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[20]), (20, texts[20])], "doc_id long, text string")
+    found = identifiers.find_identifiers(docs, ["doc_id", "text"])
+    masked = found.select("doc_id", "base", identifiers.mask(found["text"], found["spans"]).alias("text")).collect()
+    texts_of = lambda i: [r["text"] for r in masked if r["doc_id"] == i]
+    assert texts_of(20) == ["So call me on [PHONE], please"] * 2 and texts_of(None) == texts_of(20)[:1]
+    assert texts_of(21) == ["Then call me on [PHONE]"]
+    assert texts_of(22) == [texts[22]]
+    assert not any(r["base"] for r in masked if r["doc_id"] in (None, 20, 21, 22))
+
+
+def test_learned_identifiers_are_the_same_however_they_reach_the_texts(spark, monkeypatch):
+    # Made-up numbers.
+    texts = [f"phone: +1 456 555 2{i:03d}" for i in range(20)] + ["phone: 0171 5552186", None, ""]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    spans = lambda: {r["doc_id"]: r["spans"] for r in identifiers.find_identifiers(docs).collect()}
+    sent = spans()
+    monkeypatch.setattr(identifiers, "SPANS_SENT", 0)
+    assert spans() == sent and len(sent[20]) == 1
+
+
 def test_language_of_held_out_documents(spark, tables, docs, empty):
     table = spark.read.parquet(f"{tables}/documents.parquet")
     network = language.fit(table.where(~language.held_out()))

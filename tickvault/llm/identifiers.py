@@ -1,17 +1,17 @@
 """Personal identifiers in text, found by fixed rules and by learned contexts.
 
 Fixed rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are
-the seeds of a search for identifiers in other forms. A label in front of a value, such as
-``phone:``, is a pattern, and the values it introduces are its instances. A pattern is trusted as
-far as its instances are known, an instance as far as its patterns are trusted, and the two are worked
-out in turns over the whole corpus. Values that trusted patterns introduce are then added.
+the seeds of a search for identifiers in other forms. The words in front of a value, such as
+``phone:`` or ``call me on``, are patterns, and the values they introduce are their instances. A pattern is
+trusted as far as its instances are known, an instance as far as the best of its patterns is trusted, and the
+two are worked out in turns over the whole corpus. Values that trusted patterns introduce are then added.
 
 Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,39 +30,66 @@ PATTERNS = {
 KINDS = [*PATTERNS]
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$"
 
-#: A label with its sign, then a value of letters, digits and the signs of addresses and numbers.
-CONTEXT = (
-    r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,30}+ ?[:=#]) ?[\"'(]?"
-    r"([+A-Za-z0-9](?:[A-Za-z0-9@._%+()-]|[ ](?=[0-9(])){3,80}(?<=[A-Za-z0-9]))"
+#: What may be an identifier: letters, digits and the signs of addresses and numbers, with six digits or an ``@``.
+#: Ordinary words never are. Single spaces may part groups of digits.
+VALUE = (
+    r"(?<![\p{L}\p{N}@._%+()-])"
+    r"(?=(?:[A-Za-z@._%+()-]*+[0-9]){6}|[+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9]){5}|[A-Za-z0-9._%+-]++@[A-Za-z0-9])"
+    r"[+(]*+[A-Za-z0-9]++(?:(?:[@._%+()-]++|(?<=[0-9])\)?[ ]\(?(?=[0-9]))[A-Za-z0-9]++)*+"
 )
+#: Words in front of a value that make its longest pattern, and the characters they are looked for in.
+PATTERN_WORDS = 3
+PATTERN_CHARS = 60
 #: Turns of scoring, known instances that a pattern needs, and the trust that adds a value.
 ROUNDS = 3
 LEAST_KNOWN = 5
 LEAST_TRUST = 0.8
+#: Learned spans, some 50 bytes each, up to which they are sent to all tasks and the texts stay where they are.
+SPANS_SENT = 500_000
 
 #: Names that columns have on the way to the result.
 INNER_COLUMNS = ("added", "owner", "owner_text")
 
-MATCH = "struct<value: string, start: int, end: int>"
+#: Matches that are placed together.
+RUN = 64
+MATCH = "struct<before: string, value: string, start: int, end: int>"
 SPAN = "struct<start: int, kind_order: int, end: int, kind: string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (value, start, end), in code points."""
+    """All matches of a pattern as (before, value, start, end), in code points.
+
+    ``before`` is the end of the text between the match and the one before it. Matches are placed in runs of
+    ``RUN``, each from where the runs before it end, since adding to a long array copies it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(gap, value).cast("struct<gap: string, value: string>"))
+    gaps = F.split(text, pattern, -1)
+    pair = lambda gap, value: F.struct(gap, value).cast("struct<gap: string, value: string>")
+    pairs = bound(found, lambda values: F.zip_with(F.slice(gaps, 1, F.size(values)), values, pair))
     none = F.array().cast(f"array<{MATCH}>")
+    state = f"struct<at: int, spans: array<{MATCH}>>"
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        spans = F.concat(done["spans"], F.array(F.struct(pair["value"], start, end).cast(MATCH)))
-        return F.struct(end, spans).cast(f"struct<at: int, spans: array<{MATCH}>>")
+        match = F.struct(F.right(pair["gap"], F.lit(PATTERN_CHARS)), pair["value"], start, end).cast(MATCH)
+        return F.struct(end, F.concat(done["spans"], F.array(match))).cast(state)
+
+    def place(runs: Column) -> Column:
+        total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda n, more: n + more)
+        lengths = F.transform(runs, lambda run: total(F.transform(run, lambda p: F.length(p["gap"]) + F.length(p["value"]))))
+        begin = lambda sizes, number: F.struct(total(F.slice(sizes, 1, number)), none).cast(state)
+        spans = lambda sizes: F.transform(runs, lambda run, number: F.aggregate(run, begin(sizes, number), step)["spans"])
+        return F.flatten(bound(lengths, spans))
 
-    begin = F.struct(F.lit(0), none).cast(f"struct<at: int, spans: array<{MATCH}>>")
+    split = lambda pairs: F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(RUN)), lambda at: F.slice(pairs, at, RUN))
     # Most texts have no match, and then the rest isn't worked out.
-    return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step)["spans"]).otherwise(none)
+    return F.when(text.rlike(pattern), bound(bound(pairs, split), place)).otherwise(none)
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -88,36 +115,37 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(spans_of_kind(text, kind) for kind in KINDS)))
 
 
-def labelled_values(docs: DataFrame) -> DataFrame:
-    """Every labelled value: its document, pattern, place, and kind if a fixed rule knows it.
+def patterns_before(before: Column) -> Column:
+    """The last two and three words of a text, in lower case, and the last one if it is a label such as ``phone:``.
 
-    Only values with an ``@`` or at least six digits count, so that ordinary words never do.
+    Any other single word stands before too many things to tell what they are.
     """
-    found = docs.select("doc_id", "text", matches(F.col("text"), CONTEXT).alias("contexts")).where(F.size("contexts") > 0)
-    placed = found.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), base_spans(F.col("text")).alias("known"), F.explode("contexts").alias("c")
+    words = F.filter(F.split(F.lower(before), r"[\s\"'(]+"), lambda word: word != "")
+    last = lambda n: F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " "))
+    label = F.when(last(1).rlike(r"\p{L}.*[:=#]$"), last(1))
+    return F.array_compact(F.array(label, *map(last, range(2, PATTERN_WORDS + 1))))
+
+
+def possible_values(docs: DataFrame) -> DataFrame:
+    """Every value that may be an identifier: its document, patterns, place, and kind if a fixed rule knows it."""
+    found = docs.where(F.col("text").rlike(VALUE)).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode_outer(matches(F.col("text"), VALUE)).alias("v")
     )
-    value = F.regexp_extract("c.value", CONTEXT, 2)
-    return (
-        placed.select(
-            "doc_id",
-            "text_hash",
-            F.lower(F.regexp_replace(F.regexp_extract("c.value", CONTEXT, 1), " ", "")).alias("pattern"),
-            value.alias("value"),
-            (F.col("c.end") - F.length(value)).alias("start"),
-            F.col("c.end").alias("end"),
-            "known",
-        )
-        .where(F.col("value").contains("@") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 6))
-        .withColumn("touching", F.filter("known", lambda k: (k["start"] < F.col("end")) & (k["end"] > F.col("start"))))
-        .withColumn("kind", F.get("touching", F.lit(0))["kind"])
-        .drop("known", "touching")
+    return found.select(
+        "doc_id",
+        "text_hash",
+        patterns_before(F.col("v.before")).alias("patterns"),
+        "v.value",
+        "v.start",
+        "v.end",
+        F.get(base_spans(F.col("v.value")), F.lit(0))["kind"].alias("kind"),
     )
 
 
 def trusted_values(values: DataFrame) -> DataFrame:
     """Values without a known kind that trusted patterns introduce, with the kind they are taken for."""
-    edges = keep(values.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
+    edges = values.select(F.explode("patterns").alias("pattern"), "value", "kind")
+    edges = keep(edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     scores = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     unknown = edges.where("kind is null").select("pattern", "value")
@@ -130,13 +158,9 @@ def trusted_values(values: DataFrame) -> DataFrame:
             .agg(F.sum("score").alias("found"))
             .where(F.col("found") >= LEAST_KNOWN)
             .join(sizes, "pattern")
-            .select("pattern", "kind", F.least(F.col("found") / F.col("size"), F.lit(0.999)).alias("trust"))
-        )
-        learned = keep(
-            unknown.join(patterns, "pattern")
-            .groupBy("value", "kind")
-            .agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("score"))
+            .select("pattern", "kind", (F.col("found") / F.col("size")).alias("trust"))
         )
+        learned = keep(unknown.join(patterns, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("score")))
         scores = known.union(learned)
     best = learned.groupBy("value").agg(F.max_by("kind", "score").alias("kind"), F.max("score").alias("score"))
     return best.where(F.col("score") >= LEAST_TRUST).select("value", "kind")
@@ -153,17 +177,21 @@ def find_identifiers(docs: DataFrame, carry: Iterable[str] = ("doc_id",)) -> Dat
     if any(c.lower() in INNER_COLUMNS for c in carry):
         return with_columns_aside(find_identifiers, docs, carry, INNER_COLUMNS)
     text = F.coalesce("text", F.lit(""))
-    values = keep(labelled_values(docs.select("doc_id", text.alias("text"))))
+    values = keep(possible_values(docs.select("doc_id", text.alias("text"))))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    added = (
+    learned = keep(
         values.where("kind is null")
         .drop("kind")
         .join(trusted_values(values), "value")
-        .select("doc_id", "text_hash", F.struct("start", order.alias("kind_order"), "end", "kind").cast(SPAN).alias("span"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("span").alias("added"))
-        .select(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_text"), "added")
+        .select(
+            F.col("doc_id").alias("owner"),
+            F.col("text_hash").alias("owner_text"),
+            F.struct("start", order.alias("kind_order"), "end", "kind").cast(SPAN).alias("span"),
+        )
     )
+    added = learned.groupBy("owner", "owner_text").agg(F.collect_set("span").alias("added"))
+    if learned.count() <= SPANS_SENT:
+        added = F.broadcast(added)
     carried = [c for c in carry if c.lower() not in ("base", "spans")]
     same_text = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.xxhash64(text) == F.col("owner_text"))
     marked = docs.select(*dict.fromkeys([*carried, "doc_id", "text"])).join(added, same_text, "left")
