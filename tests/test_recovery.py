@@ -13,7 +13,7 @@ from tickvault.operators.indicators import daily_bars, vwap
 from tickvault.operators.metrics import ticker_metrics
 from tickvault.plans.maintenance import compact_archive, load_serving_table
 from tickvault.schemas import BAR_RECORD, MESSAGE, TRADE_RECORD
-from tickvault.sinks.changelog import current_view, start_changelog
+from tickvault.sinks.changelog import current_view, fold_changelog, known_rows, start_changelog
 from tickvault.sinks.files import read_index
 from tickvault.sinks.keyed_store import KeyViolation
 from tickvault.sources.topics import bar_topic, trade_topic
@@ -104,6 +104,30 @@ def test_changelog_goes_on_after_a_new_checkpoint(spark, scratch):
     assert [r["value"] for r in current_view(spark, log, ["key"]).collect()] == ["new"]
 
 
+def test_folding_a_changelog_keeps_its_current_view(spark, scratch):
+    log, source = f"{scratch}/log", f"{scratch}/source"
+    view = lambda: sorted((r["key"] or "", r["value"]) for r in current_view(spark, log, ["key"]).collect())
+
+    def change(*rows):
+        spark.createDataFrame(rows, "key string, value int").coalesce(1).write.mode("append").parquet(source)
+        updates = spark.readStream.schema("key string, value int").parquet(source)
+        start_changelog(updates, log, f"{scratch}/checkpoint", available_now=True).awaitTermination()
+
+    change(("a", 1), ("b", 1), (None, 1))
+    fold_changelog(spark, log, ["key"])  # the only batch may still be being written
+    assert known_rows(spark, log).count() == 3
+    change(("a", 2))
+    change(("a", 3), ("c", 3))
+    expected = [("", 1), ("a", 3), ("b", 1), ("c", 3)]
+    assert view() == expected
+    for _ in range(2):
+        fold_changelog(spark, log, ["key"])
+        assert view() == expected
+        assert known_rows(spark, log).count() == 5  # three keys from the snapshot, two rows of the newest batch
+    change(("b", 4), (None, 4))
+    assert view() == [("", 4), ("a", 3), ("b", 4), ("c", 3)]
+
+
 def test_a_stream_that_cannot_start_leaves_the_other_reachable(spark, scratch):
     topic = f"{scratch}/topic"
     add_messages(spark, topic, [0, 2], {"ticker": "AAA"})  # offset 1 is lost, which only trades mind

@@ -21,6 +21,7 @@ from tickvault.plans import reports
 from tickvault.plans.maintenance import compact_archive
 from tickvault.plans.publish import publish_metrics
 from tickvault.session import build_session
+from tickvault.sinks.changelog import fold_changelog
 from tickvault.sinks.files import CONSOLE_ROWS
 from tickvault.sources import bar_topic, read_archive, trade_topic
 from tickvault.streaming.backlog import BacklogTargets, ingest_backlog
@@ -74,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     compact = commands.add_parser("compact", help="rewrite the JSON archive as dated Parquet")
     compact.add_argument("archive_dir")
     compact.add_argument("out_dir")
+    fold = commands.add_parser("fold", help="gather a live table's changes, so that reading it takes less time")
+    fold.add_argument("changelog_dir")
+    fold.add_argument("key", nargs="+", help="columns that name a row")
     commands.add_parser("list", help="list the report names")
     args = parser.parse_args(argv)
 
@@ -122,6 +126,8 @@ def main(argv: list[str] | None = None) -> int:
         await_all(queries)
     elif args.command == "compact":
         compact_archive(read_archive(spark, args.archive_dir), args.out_dir)
+    elif args.command == "fold":
+        fold_changelog(spark, args.changelog_dir, args.key)
     return 0
 
 
