@@ -222,4 +222,6 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page under the shared folder, then read all records back."""
     folder = new_folder(spark, "archives")
     index = write_archives(read_table(spark, tables_dir, "pages"), folder)
-    return read_records(index, folder).drop("payload")
+    records = read_records(index, folder).drop("payload")
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return records.select(*first, *[c for c in records.columns if c not in first])
