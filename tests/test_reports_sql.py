@@ -70,6 +70,9 @@ CASES = {
     "feed_reconciliation": (reports.feed_reconciliation, market_sql.FEED_RECONCILIATION_SQL),
     "price_impact": (reports.price_impact, market_sql.PRICE_IMPACT_SQL),
     "restated_metrics": (reports.restated_metrics, market_sql.RESTATED_METRICS_SQL),
+    "ticker_peers": (reports.ticker_peers, market_sql.TICKER_PEERS_SQL),
+    "trades_with_last_bar": (reports.trades_with_last_bar, market_sql.TRADES_WITH_LAST_BAR_SQL),
+    "trading_bursts": (reports.trading_bursts, market_sql.TRADING_BURSTS_SQL),
     "company_type_history": (maintenance.company_type_history, market_sql.COMPANY_TYPE_HISTORY_SQL),
 }
 

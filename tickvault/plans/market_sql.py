@@ -160,3 +160,34 @@ SELECT run_at, ticker, company_type,
 FROM b JOIN r ON ts < date_trunc('week', run_at)
 WHERE ticker IS NOT NULL AND company_type IS NOT NULL GROUP BY run_at, ticker, company_type
 """
+
+TICKER_PEERS_SQL = f"""
+WITH r AS (SELECT ticker, day, (close / before - 1) * 100 AS ret FROM ({_CLOSES}) WHERE before IS NOT NULL),
+p AS (SELECT a.ticker, b.ticker AS peer, a.ret, b.ret AS peer_ret FROM r a JOIN r b ON a.day = b.day AND a.ticker <> b.ticker),
+c AS (SELECT ticker, peer, corr(ret, peer_ret) AS correlation, count(*) AS shared_days FROM p GROUP BY ticker, peer
+      HAVING count(*) >= 20 AND max(ret) > min(ret) AND max(peer_ret) > min(peer_ret))
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS INTEGER) AS rank,
+       peer, correlation, shared_days
+FROM c QUALIFY rank <= 5
+"""
+
+TRADES_WITH_LAST_BAR_SQL = f"""
+WITH b AS (SELECT ticker, {_TS} AS bar_time, max(close) AS bar_close FROM bar_archive
+           WHERE ticker IS NOT NULL AND close IS NOT NULL AND {_TS} IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, CAST(bar_time AS DATE) AS day, bar_time + INTERVAL 1 MINUTE AS ended FROM b),
+t AS (SELECT *, CAST(ts AS DATE) AS day FROM ({_TRADES}))
+SELECT t.ticker, ts AS traded_at, orderType, investorType, volume, averagePrice, bar_time, bar_close,
+       (averagePrice / nullif(bar_close, 0) - 1) * 100 AS premium
+FROM t ASOF LEFT JOIN k ON t.ticker = k.ticker AND t.day = k.day AND t.ts >= k.ended
+"""
+
+TRADING_BURSTS_SQL = f"""
+WITH t AS (SELECT *, CAST(ts AS DATE) AS day, lag(ts) OVER (PARTITION BY ticker, CAST(ts AS DATE) ORDER BY ts) AS before
+           FROM ({_TRADES})),
+s AS (SELECT *, count(*) FILTER (before IS NULL OR ts > before + INTERVAL 1 MINUTE)
+                OVER (PARTITION BY ticker, day ORDER BY ts) AS spell FROM t)
+SELECT ticker, min(ts) AS started, max(ts) AS ended, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume,
+       max(averagePrice) AS high, min(averagePrice) AS low,
+       coalesce(sum(volume) FILTER (orderType LIKE 'Buy%'), 0) / nullif(sum(volume), 0) AS buy_share
+FROM s GROUP BY ticker, day, spell HAVING count(*) >= 5
+"""

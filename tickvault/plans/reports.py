@@ -27,7 +27,9 @@ from tickvault.operators import (
     messages,
     metrics,
     model,
+    moments,
     pages,
+    peers,
     profiles,
     quality,
     selection,
@@ -420,3 +422,18 @@ def price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures of every weekly metrics run beside what they are with later bars."""
     return feeds.restated_metrics(read_table(spark, tables_dir, "bar_messages"))
+
+
+def ticker_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five tickers whose daily returns move most closely with each ticker's own."""
+    return peers.ticker_peers(_bars(spark, tables_dir))
+
+
+def trades_with_last_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade's price against the close of the last minute bar known when it was made."""
+    return moments.trades_with_last_bar(_trades(spark, tables_dir), _bars(spark, tables_dir))
+
+
+def trading_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of five or more trades in a ticker without a pause of over a minute."""
+    return moments.trading_bursts(_trades(spark, tables_dir))
