@@ -9,20 +9,25 @@ would run over an end of the document are dropped, and the rest are compared wor
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.tables import map_texts
+from tickvault.llm.tables import keep, map_texts
 from tickvault.session import read_table
 
 WINDOW_WORDS = 10
 #: Item words that are sent to all tasks at once, some 300 bytes each. Larger sets of items are
 #: worked off in blocks of this size.
 BLOCK_WORDS = 100_000
+#: Documents are counted for so many groups of words, as a power of two. Words that share a count with a
+#: common one only look less rare, which costs time but loses nothing.
+COUNT_BITS = 18
 
 #: Lower case for A-Z, and a space for every other ASCII character but digits and letters.
 WORD_BYTES = bytes(
@@ -47,14 +52,13 @@ class ItemWindows:
                 held_by = self.items[tuple(words[start : start + length])]
                 if item["item_id"] is not None:
                     held_by.add(item["item_id"])
-        self.words = {word for window in self.items for word in window}
         #: By a window's rarest word: its offset in the window and the window's length.
         self.places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
 
-    def order_by_rarity(self, documents_with: dict[bytes, int]) -> None:
-        """Choose the word by which each window is looked up."""
+    def order_by_rarity(self, documents_with: np.ndarray) -> None:
+        """Choose the word by which each window is looked up, from the documents counted in each cell."""
         for window in self.items:
-            rarest = min(window, key=lambda word: (documents_with.get(word, 0), word))
+            rarest = min(window, key=lambda word: (documents_with[cell_of(word)], word))
             self.places[rarest].add((window.index(rarest), len(window)))
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int, set[int]]]:
@@ -83,19 +87,28 @@ def item_blocks(items: DataFrame, window_words: int) -> Iterator[ItemWindows]:
     yield ItemWindows(block, window_words)
 
 
-def document_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """In how many documents each word of ``vocabulary`` occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def cell_of(word: bytes) -> int:
+    """The cell in which a word's documents are counted."""
+    return crc32(word) >> (32 - COUNT_BITS)
+
+
+def document_counts(docs: DataFrame) -> np.ndarray:
+    """In how many documents the words of each cell occur, from one pass over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Counter()
+        total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total.update(shared.value.intersection(words_of(text.as_py())))
-        yield pa.record_batch([pa.array(total.keys(), pa.binary()), pa.array(total.values(), pa.int64())], ["word", "n"])
+                words = set(words_of(text.as_py()))
+                cells = np.fromiter(map(crc32, words), np.uint32, len(words)) >> np.uint32(32 - COUNT_BITS)
+                np.add.at(total, cells, 1)
+        filled = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(filled), pa.array(total[filled])], ["cell", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word binary, n long")
-    return {bytes(r["word"]): r["n"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    total[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    return total
 
 
 def mark_contamination(
@@ -113,8 +126,9 @@ def mark_contamination(
     """
     added = "n_words long, hit_spans array<struct<start: long, end: long>>, hit_items array<long>"
     carry, found, context = [*carry], docs, docs.sparkSession.sparkContext
+    documents_with = document_counts(docs)
     for number, block in enumerate(item_blocks(items, window_words)):
-        block.order_by_rarity(document_counts(docs, block.words))
+        block.order_by_rarity(documents_with)
         shared = context.broadcast(block)
 
         def mark(rows: pa.RecordBatch, shared=shared, earlier=number > 0) -> list[pa.Array]:
@@ -139,7 +153,10 @@ def mark_contamination(
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             return [pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(items, pa.list_(pa.int64()))]
 
-        needs = ["text"] if number == 0 else ["text", "hit_spans", "hit_items"]
+        needs = ["text"]
+        if number:
+            # Written between blocks, so that no task holds more than one of them.
+            found, needs = keep(found), ["text", "hit_spans", "hit_items"]
         found = map_texts(found, mark, added, dict.fromkeys([*carry, "text"]), needs)
     return found.select(*carry, "n_words", "hit_spans", "hit_items")
 
