@@ -37,6 +37,9 @@ ROW_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Anchors that a task gathers before it hands on a sketch.
 ANCHORS_PER_SKETCH = 1 << 21
 
+#: Windows that a task gathers from several documents before it hands them on.
+WINDOWS_PER_BATCH = 1 << 16
+
 #: For hashes of runs: an odd factor for each further word, and its inverse modulo 2**64.
 STEP = 0xD6E8FEB86659FD93
 INVERSE_STEP = pow(STEP, -1, 1 << 64)
@@ -197,17 +200,20 @@ def remove_repeats(
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *owned, text in zip(*batch.columns):
+            gathered, size = [], 0
+            for row, text in enumerate(batch["text"]):
                 words = words_of(text.as_py())
-                if len(words) < window_words:
-                    continue
-                hashes = word_hashes(words)
-                starts = maybe_repeated(hashes, shared.value, window_words)
-                if len(starts):
-                    keys = run_hashes(hashes, window_words)[starts].view(np.int64)
-                    columns = [pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy())]
-                    columns += [pa.repeat(value, len(starts)) for value in owned]
+                if len(words) >= window_words:
+                    hashes = word_hashes(words)
+                    starts = maybe_repeated(hashes, shared.value, window_words)
+                    gathered.append((run_hashes(hashes, window_words)[starts], starts, np.full(len(starts), row)))
+                    size += len(starts)
+                if size >= WINDOWS_PER_BATCH or size and row == batch.num_rows - 1:
+                    keys, starts, rows = map(np.concatenate, zip(*gathered))
+                    columns = [pa.array(key.copy()) for key in keys.view(np.int64).T]
+                    columns += [batch[name].take(pa.array(rows)) for name in names]
                     yield pa.record_batch([*columns, pa.array(starts.astype(np.int32))], ["high", "low", *names, "start"])
+                    gathered, size = [], 0
 
     found = docs.select(*(part.alias(name) for name, part in owner.items()), "text").mapInArrow(
         windows, "high long, low long, unnamed boolean, major long, minor long, start int"
