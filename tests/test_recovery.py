@@ -16,7 +16,7 @@ from tickvault.schemas import BAR_RECORD, MESSAGE, TRADE_RECORD
 from tickvault.sinks.changelog import current_view, fold_changelog, known_rows, start_changelog
 from tickvault.sinks.files import read_index
 from tickvault.sinks.keyed_store import KeyViolation
-from tickvault.sources.topics import bar_topic, trade_topic
+from tickvault.sources.topics import bar_topic, read_topic, trade_topic
 from tickvault.streaming.ingest import (
     SinkFailure,
     TickIngestTargets,
@@ -130,7 +130,9 @@ def test_folding_a_changelog_keeps_its_current_view(spark, scratch):
 
 def test_a_stream_that_cannot_start_leaves_the_other_reachable(spark, scratch):
     topic = f"{scratch}/topic"
-    add_messages(spark, topic, [0, 2], {"ticker": "AAA"})  # offset 1 is lost, which only trades mind
+    add_messages(spark, f"{scratch}/before", [0, 1, 2], {"ticker": "AAA"})
+    read_topic(spark, trade_topic("folder", f"{scratch}/before"), f"{scratch}/trades")
+    add_messages(spark, topic, [0, 2], {"ticker": "AAA"})  # offset 1 is lost since, which only trades mind
     bars, trades = bar_topic("folder", topic), trade_topic("folder", topic)
     targets = TickIngestTargets(f"{scratch}/index", f"{scratch}/trades")
     with pytest.raises(SinkFailure) as failure:

@@ -110,14 +110,26 @@ def test_folder_topic_latest_skips_existing_messages(spark):
 def test_folder_topic_detects_lost_offsets(spark):
     from tickvault.sources.topics import TopicDataLoss
 
-    topic_dir = fresh_dir(spark, "topic")
-    envelope(spark, ["[]", "[]"]).write.parquet(topic_dir)
+    topic_dir, ck = fresh_dir(spark, "topic"), fresh_dir(spark, "ck")
+    envelope(spark, ["[]", "[]", "[]"]).write.parquet(topic_dir)
     envelope(spark, ["[]"], first_offset=5).write.mode("append").parquet(topic_dir)
     strict = TopicSpec("folder", topic_dir, "ticks", starting_offsets="earliest", fail_on_data_loss=True)
+    for _ in range(2):  # offsets 3 and 4 were never there
+        assert trade_rows(spark, strict, ck).isStreaming
+    envelope(spark, ["[]"]).write.mode("overwrite").parquet(topic_dir)
+    envelope(spark, ["[]", "[]"], first_offset=5).write.mode("append").parquet(topic_dir)
     with pytest.raises(TopicDataLoss):
-        trade_rows(spark, strict)
+        trade_rows(spark, strict, ck)
     lenient = TopicSpec("folder", topic_dir, "bars", starting_offsets="earliest", fail_on_data_loss=False)
-    assert bar_rows(spark, lenient).isStreaming
+    assert bar_rows(spark, lenient, ck).isStreaming
+
+
+def test_folder_topic_may_drop_its_oldest_messages(spark):
+    topic_dir, ck = fresh_dir(spark, "topic"), fresh_dir(spark, "ck")
+    topic = TopicSpec("folder", topic_dir, "ticks", starting_offsets="earliest")
+    for first_offset in (0, 2, 9):
+        envelope(spark, ["[]"] * 4, first_offset=first_offset).write.mode("overwrite").parquet(topic_dir)
+        assert trade_rows(spark, topic, ck).isStreaming
 
 
 def run_changelog(spark, updates, key):

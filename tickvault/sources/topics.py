@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.schemas import MESSAGE
-from tickvault.session import remembered
+from tickvault.session import path_exists, remembered
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,10 @@ class TopicSpec:
 
     ``kind`` is ``"kafka"`` (``location`` holds the bootstrap servers) or
     ``"folder"`` (``location`` is the folder of message files).
-    ``fail_on_data_loss`` makes a query stop when offsets it expected are
-    missing: Kafka checks this itself; for a folder, every partition's
-    offsets must run without gaps when the subscription starts.
+    ``fail_on_data_loss`` makes a query stop when messages it counted on are
+    gone. Kafka checks this itself; a folder is checked whenever the query
+    starts again (see ``check_offsets``). Offsets that a topic never held, as
+    compaction and transactions leave them out, are no loss.
     ``options`` go to the Kafka reader as they are: security settings, or
     ``maxOffsetsPerTrigger`` to bound a batch.
     """
@@ -78,24 +79,27 @@ def subscribe(
 
 
 class TopicDataLoss(RuntimeError):
-    """Offsets are missing from a topic partition."""
+    """Messages that a query counted on are gone from a topic."""
 
 
-def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition of a topic folder: offsets missing between first and last.
+def check_offsets(spark: SparkSession, folder: str, checkpoint_dir: str) -> None:
+    """Raise ``TopicDataLoss`` if a topic folder lost messages since a query last started.
 
-    One aggregate over the offset column; its result has one row per topic
-    partition.
+    Every start notes in the query's checkpoint folder, per topic partition, the last offset and how many are
+    missing before it. If more are missing there at the next start, messages are gone. Those removed from
+    the front, as retention does, leave no such gap.
     """
+    noted = f"{checkpoint_dir.rstrip('/')}/known-offsets"
     messages = spark.read.schema(MESSAGE).parquet(folder)
-    per_partition = messages.groupBy("partition").agg(
-        F.min("offset").alias("first"),
-        F.max("offset").alias("last"),
-        F.count_distinct("offset").alias("present"),
-    )
-    return per_partition.select(
-        "partition", (F.col("last") - F.col("first") + 1 - F.col("present")).alias("missing")
-    ).where(F.col("missing") > 0)
+    missing = lambda last: last - F.min("offset") + 1 - F.count_distinct("offset")
+    if path_exists(spark, f"{noted}/*.parquet"):
+        known = spark.read.parquet(noted).groupBy("partition").agg(F.max_by(F.struct("last", "missing"), "at").alias("known"))
+        earlier = messages.join(F.broadcast(known.select("partition", "known.*")), "partition").where("offset <= last")
+        if not earlier.groupBy("partition", "last", "missing").agg(missing(F.col("last")).alias("now")).where("now > missing").isEmpty():
+            raise TopicDataLoss(f"messages are gone from topic folder {folder}")
+    last = F.max("offset")
+    present = messages.groupBy("partition").agg(last.alias("last"), missing(last).alias("missing"))
+    present.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(noted)
 
 
 def read_topic_folder(
@@ -112,12 +116,12 @@ def read_topic_folder(
     the first start are skipped. ``checkpoint_dir`` keeps these offsets for later
     starts; without it, every call is a first start. That per-partition table has one row
     per topic partition, a number fixed by the topic's layout, so it is
-    broadcast into the stream-static join. With ``fail_on_data_loss``, a
-    partition with missing offsets raises ``TopicDataLoss`` before the
+    broadcast into the stream-static join. With ``fail_on_data_loss``,
+    messages gone since an earlier start raise ``TopicDataLoss`` before the
     stream starts.
     """
-    if fail_on_data_loss and offset_gaps(spark, folder).limit(1).count():
-        raise TopicDataLoss(f"offsets are missing in topic folder {folder}")
+    if fail_on_data_loss and checkpoint_dir:
+        check_offsets(spark, folder, checkpoint_dir)
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
