@@ -11,7 +11,10 @@ import re
 
 import pytest
 
+from tickvault.operators.messages import flatten_records
 from tickvault.plans import reports
+from tickvault.schemas import TRADE_RECORD
+from tickvault.session import read_table
 
 
 def executed_plan(df) -> str:
@@ -74,3 +77,8 @@ def test_column_pruning_reaches_the_scan(spark, tables):
     plan = static_plan(reports.vwap(spark, tables))
     (read_schema,) = re.findall(r"ReadSchema: (struct<[^ ]*)", plan)
     assert "open" not in read_schema and "time" not in read_schema
+
+
+def test_messages_are_decoded_once(spark, tables):
+    plan = static_plan(flatten_records(read_table(spark, tables, "tick_messages"), TRADE_RECORD))
+    assert plan.count("from_json(ArrayType") == 1, plan

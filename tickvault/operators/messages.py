@@ -42,9 +42,10 @@ def flatten_records(messages: DataFrame, record: T.StructType) -> DataFrame:
 
     ``inline`` explodes and flattens in one generator. Nothing is filtered,
     sorted or de-duplicated: a message published twice gives its rows twice.
+    The payload is decoded inside the generator: Spark would filter a column of
+    arrays for empty ones first, and decode every message twice.
     """
-    decoded = messages.select(decode_records("value", record).alias("records"))
-    return decoded.select(F.inline("records"))
+    return messages.select(F.inline(decode_records("value", record)))
 
 
 def _bar_entry(ts: str = "_ts") -> Column:
