@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import bar, bars_df
 from tickvault.functions.codec import decode_records
 from tickvault.operators import messages, quality
+from tickvault.plans import maintenance
 from tickvault.schemas import BAR_RECORD, MESSAGE
 
 
@@ -85,6 +86,23 @@ def test_explode_positions_and_payload_status(spark):
     assert status == {0: ("ok", 2), 1: ("empty", 0), 2: ("null", 0), 3: ("invalid", 0), 4: ("ok", 1)}
 
 
+def test_quarantine_holds_the_bytes_of_bad_messages(spark, scratch):
+    # Made-up payloads, some of them deliberately corrupted; one message comes twice.
+    values = [b'[{"open":1},null]', b"[]", None, b"\xff[{}]", b'[{"open":1}', b'[{"open":1}', b"[1]", b"", b'{"open":"x"}']
+    keys = [b"AAA", None, b"BBB", b"\xff", b"CCC", b"CCC", None, b"", b"DDD"]
+    offsets = [0, 1, 2, 3, 4, 4, 6, 7, 8]
+    env = spark.createDataFrame([(k, v, "t", 0, o, None, 0) for k, v, o in zip(keys, values, offsets)], MESSAGE)
+    checked = maintenance.quarantine_messages(env, BAR_RECORD, scratch)
+    status = ["ok", "empty", "null", *["invalid"] * 5, "ok"]
+    records = [2, *[0] * 7, 1]
+    assert sorted(map(tuple, checked.collect())) == [("t", 0, *row) for row in zip(offsets, status, records)]
+    bad = sorted(spark.read.parquet(scratch).collect(), key=lambda r: r.offset)
+    plain = lambda b: None if b is None else bytes(b)
+    assert [(plain(r.key), plain(r.value), r.topic, r.partition, r.offset, r.status) for r in bad] == [
+        (k, v, "t", 0, o, s) for k, v, o, s in zip(keys, values, offsets, status) if s != "ok"
+    ]
+
+
 def test_chunked_packing_bounds_messages_and_keeps_every_bar(spark):
     rows = [bar(f"2024-11-04 09:{m:02d}:00", m, m, m, m, 1) for m in range(15, 40)] * 2
     packed = messages.pack_messages(bars_df(spark, rows), max_rows=7).collect()

@@ -12,7 +12,9 @@ import re
 import pytest
 
 from tickvault.operators.messages import flatten_records
+from tickvault.operators.quality import payload_validation
 from tickvault.plans import reports
+from tickvault.plans.maintenance import quarantine_messages
 from tickvault.schemas import TRADE_RECORD
 from tickvault.session import read_table
 
@@ -82,3 +84,11 @@ def test_column_pruning_reaches_the_scan(spark, tables):
 def test_messages_are_decoded_once(spark, tables):
     plan = static_plan(flatten_records(read_table(spark, tables, "tick_messages"), TRADE_RECORD))
     assert plan.count("from_json(ArrayType") == 1, plan
+
+
+def test_payload_checks_decode_each_message_once(spark, tables, scratch):
+    messages = read_table(spark, tables, "tick_messages")
+    plan = static_plan(payload_validation(messages, TRADE_RECORD))
+    assert plan.count("from_json(ArrayType") == 1, plan
+    plan = static_plan(quarantine_messages(messages, TRADE_RECORD, scratch))
+    assert "from_json" not in plan, plan

@@ -117,12 +117,13 @@ def bar_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_messages(messages: DataFrame, record, quarantine_dir: str) -> DataFrame:
     """Write messages whose payload is not ``ok`` to ``quarantine_dir``, bytes unchanged.
 
-    Returns the status of every message.
+    Returns the status of every message. Each message is decoded once: the statuses are
+    checkpointed, with the bytes of the bad messages only.
     """
-    checked = payload_validation(messages, record)
-    bad = checked.where(F.col("status") != "ok").select(
-        "key", "value", "topic", "partition", "offset", "status"
-    )
+    is_bad = F.col("status") != "ok"
+    bytes_of_bad = {name: F.when(is_bad, F.col(name)) for name in ("key", "value")}
+    checked = checkpointed(payload_validation(messages, record).withColumns(bytes_of_bad))
+    bad = checked.where(is_bad).select("key", "value", "topic", "partition", "offset", "status")
     bad.write.mode("append").parquet(quarantine_dir)
     return checked.select("topic", "partition", "offset", "status", "records")
 
