@@ -8,7 +8,7 @@ import json
 import pytest
 
 from tests.rows import bar, bars_df, daily_closes, trade, trades_df
-from tickvault.operators import closes, pages
+from tickvault.operators import closes, feeds, pages
 from tickvault.operators.forecast import next_close_forecast
 from tickvault.plans.maintenance import backfill_archive
 from tickvault.schemas import BAR_FIELDS, MESSAGE, TRADE_FIELDS
@@ -46,6 +46,39 @@ def test_gap_between_pages_that_do_not_overlap(spark):
     assert found([*full, trades_at("10:02:30")[0]]) == [("10:02:00", "10:03:00")]
 
 
+def test_feeds_agree_where_both_have_the_minute(spark):
+    day = "2024-01-02"
+    bars = [
+        bar(f"{day} 10:00:00", 1, 12, 8, 1, 100),
+        bar(f"{day} 10:00:00", 1, 12, 8, 1, 100),  # a copy
+        bar(f"{day} 10:00:30", 1, 11, 9, 1, 150),  # the same minute again
+        bar(f"{day} 10:01:00", 1, None, None, 1, None),
+        bar(f"{day} 10:02:00", 1, 12, None, 1, 10),
+        bar(f"{day} 10:05:00", 1, 1, 1, 1, 1),
+        bar("2024-01-03 10:00:00", 1, 1, 1, 1, 1),
+        bar(f"{day} 10:00:00", 1, 1, 1, 1, 1, ticker=None),
+        bar("no time", 1, 1, 1, 1, 1),
+    ]
+    trades = [
+        *[trade("AAA", f"{day} 10:00:05", volume=20, price=10.0)] * 2,  # one trade and a copy
+        trade("AAA", f"{day} 10:00:05", volume=20, price=7.0),
+        trade("AAA", f"{day} 10:01:05", volume=None, price=99.0),
+        trade("AAA", f"{day} 10:02:05", volume=5, price=None),
+        trade("AAA", f"{day} 10:02:06", volume=6, price=13.0),
+        trade("AAA", f"{day} 10:09:00", volume=1000),
+        trade("BBB", f"{day} 10:00:00"),
+        trade(None, f"{day} 10:00:00"),
+        trade("AAA", None),
+    ]
+    found = lambda bars, trades: sorted(
+        (r["ticker"], r["day"].day, *r[2:]) for r in feeds.reconcile_feeds(bars_df(spark, bars), trades_df(spark, trades)).collect()
+    )
+    only_bars, only_trades = ("AAA", 3, 1, 0, 0, 0, None, None), ("BBB", 2, 0, 1, 0, 0, None, None)
+    assert found(bars, trades) == [("AAA", 2, 4, 4, 3, 2, 160, 51), only_bars, only_trades]
+    assert found([], trades[-3:]) == [only_trades]
+    assert found(bars[6:], []) == [only_bars]
+
+
 def test_fall_from_the_peak_and_worst_day(spark):
     row = closes.risk_report(daily_closes(spark, [100, 200, 150, 180])).first()
     assert (row["days"], row["worst_return"], row["max_drawdown"]) == (4, -25.0, 25.0)

@@ -75,6 +75,12 @@ def test_bar_reports_scan_the_archive_once(spark, tables, name):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_feeds_are_shuffled_with_their_own_figures_only(spark, tables):
+    plan = static_plan(reports.feed_reconciliation(spark, tables))
+    (of_bars,) = (line for line in plan.splitlines() if "partial_min(low" in line)
+    assert of_bars.count("partial_") == 3, plan
+
+
 def test_column_pruning_reaches_the_scan(spark, tables):
     plan = static_plan(reports.vwap(spark, tables))
     (read_schema,) = re.findall(r"ReadSchema: (struct<[^ ]*)", plan)

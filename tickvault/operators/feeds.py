@@ -19,32 +19,26 @@ EXCHANGE_OFFSET_HOURS = 7
 def reconcile_feeds(bars: DataFrame, trades: DataFrame) -> DataFrame:
     """Per ticker and day: minutes that each feed covers, and how far they agree in the shared ones.
 
-    Both feeds are reduced to one row per ticker and minute by the same aggregate, so
-    there is one shuffle and no join.
+    Each feed is reduced to one row per ticker and minute, with its own figures only, before the two are joined.
+    The join hashes the minutes with trades: one short row each, however many trades they have.
     """
-    none = lambda kind: F.lit(None).cast(kind)
     timed_bars = bars.where(F.col("ticker").isNotNull()).withColumn("ts", parse_wire_time("time")).where(F.col("ts").isNotNull())
-    from_bars = timed_bars.select(
-        "ticker", minute_start("ts").alias("minute"), "high", "low", F.col("volume").alias("bar_volume"),
-        F.lit(1).alias("bar"), none("double").alias("price"), none("long").alias("trade_volume"), none("int").alias("trade"),
+    from_bars = timed_bars.groupBy("ticker", minute_start("ts").alias("minute")).agg(
+        F.max("high").alias("high"), F.min("low").alias("low"), F.max("volume").alias("bar_volume")
     )
-    from_trades = timed_trades(distinct_trades(trades)).select(
-        "ticker", minute_start("ts").alias("minute"), *(none("long").alias(c) for c in ("high", "low", "bar_volume")),
-        none("int").alias("bar"), F.col("averagePrice").alias("price"), F.col("volume").alias("trade_volume"), F.lit(1).alias("trade"),
+    from_trades = timed_trades(distinct_trades(trades)).groupBy("ticker", minute_start("ts").alias("minute")).agg(
+        F.max("averagePrice").alias("highest_price"), F.min("averagePrice").alias("lowest_price"), F.try_sum("volume").alias("trade_volume")
     )
-    minutes = from_bars.unionByName(from_trades).groupBy("ticker", "minute").agg(
-        F.max("bar").alias("bar"),
-        F.max("trade").alias("trade"),
-        F.max("bar_volume").alias("bar_volume"),
-        F.try_sum("trade_volume").alias("trade_volume"),
-        ((F.max("price") > F.max("high")) | (F.min("price") < F.min("low"))).alias("conflict"),
+    minutes = from_bars.withColumn("bar", F.lit(1)).join(
+        from_trades.withColumn("trade", F.lit(1)).hint("shuffle_hash"), ["ticker", "minute"], "full"
     )
+    conflict = (F.col("highest_price") > F.col("high")) | (F.col("lowest_price") < F.col("low"))
     shared = F.col("bar").isNotNull() & F.col("trade").isNotNull()
     return minutes.groupBy("ticker", F.to_date("minute").alias("day")).agg(
         F.count("bar").alias("bar_minutes"),
         F.count("trade").alias("trade_minutes"),
         F.count_if(shared).alias("shared_minutes"),
-        F.count_if(shared & F.col("conflict")).alias("price_conflicts"),
+        F.count_if(shared & conflict).alias("price_conflicts"),
         F.try_sum(F.when(shared, F.col("bar_volume"))).alias("bar_volume"),
         F.try_sum(F.when(shared, F.col("trade_volume"))).alias("trade_volume"),
     )
